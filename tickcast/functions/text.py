@@ -57,7 +57,7 @@ def model_rank(col: Column) -> Column:
 
 def percent_text(col: Column) -> Column:
     """``x`` as a percentage: 100 x rounded half-even to two decimals, decimal comma, no grouping."""
-    return F.translate(F.format_number(col * 100, "0.00"), ".", ",")
+    return F.translate(F.call_function("format_number", col * 100, F.lit("0.00")), ".", ",")
 
 
 def day_month_year(col: Column) -> Column:

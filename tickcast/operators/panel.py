@@ -102,9 +102,9 @@ def scale_panel(df: DataFrame, fit_on: str = "all", source: str = "value", targe
 
 def require_values(df: DataFrame) -> DataFrame:
     """Fail the job, naming the ticker, when a ticker has no value on any day."""
-    n = F.count("value").over(_by_ticker)
     msg = F.concat(F.lit("ticker has no value at all: "), F.col("ticker"))
-    return df.where(F.when(n == 0, F.raise_error(msg)).otherwise(F.lit(True)))
+    counted = df.withColumn("_n_values", F.count("value").over(_by_ticker))
+    return counted.where(F.when(F.col("_n_values") == 0, F.raise_error(msg)).otherwise(F.lit(True))).drop("_n_values")
 
 
 def require_no_nulls(df: DataFrame, column: str = "value") -> DataFrame:
@@ -186,8 +186,8 @@ def split_lengths(prepared: DataFrame) -> DataFrame:
 
 def series_tail(prepared: DataFrame, k: int) -> DataFrame:
     """The ``k`` latest training rows of every ticker (all of them when fewer)."""
-    n_train = F.count_if(F.col("split") == "train").over(_by_ticker)
-    return prepared.where((F.col("split") == "train") & (F.col("t") >= n_train - k)).select("ticker", "t", "ds", "z")
+    df = prepared.withColumn("_n_train", F.count_if(F.col("split") == "train").over(_by_ticker))
+    return df.where((F.col("split") == "train") & (F.col("t") >= F.col("_n_train") - k)).select("ticker", "t", "ds", "z")
 
 
 def rescale_on_train(prepared: DataFrame) -> DataFrame:
