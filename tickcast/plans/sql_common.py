@@ -111,14 +111,14 @@ FORECAST_PAIRS = f"""
 {WINNING_BARS},
 {WINNING_FORECASTS},
 pos_bars AS (SELECT ticker, trade_date, adj_close FROM bars WHERE adj_close > 0),
-asof AS (
+latest_price AS (
   SELECT k.ticker, k.target_date, (
     SELECT b.adj_close FROM pos_bars b WHERE b.ticker = k.ticker AND b.trade_date <= k.target_date
     ORDER BY b.trade_date DESC LIMIT 1) AS actual
   FROM (SELECT DISTINCT ticker, target_date FROM subs) k
 ),
 pairs AS (
-  SELECT s.*, a.actual FROM subs s JOIN asof a USING (ticker, target_date)
+  SELECT s.*, a.actual FROM subs s JOIN latest_price a USING (ticker, target_date)
 ),
 scored AS (
   SELECT run_label, ticker, model, count(*) AS n,
