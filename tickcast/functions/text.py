@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickcast.session import broadcast_if_small
 
@@ -14,7 +15,7 @@ from tickcast.session import broadcast_if_small
 MODEL_ORDER = ["ARIMA", "XGBoost", "Prophet", "LSTM"]
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkc_fold(s: pd.Series) -> pd.Series:
     def fold(v):
         if v is None:

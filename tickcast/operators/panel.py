@@ -23,8 +23,12 @@ PANEL_START = dt.date(2010, 1, 1)
 PANEL_END = dt.date(2019, 12, 31)  # exclusive, like the download it replaces
 TRAIN_END = dt.date(2018, 12, 31)  # inclusive
 
-_by_ticker = Window.partitionBy("ticker")
-_by_date = Window.partitionBy("ticker").orderBy("ds")
+def _by_ticker():
+    return Window.partitionBy("ticker")
+
+
+def _by_date():
+    return Window.partitionBy("ticker").orderBy("ds")
 
 
 def price_panel(quotes: DataFrame, field: str = "adj_close", start=PANEL_START, end=PANEL_END) -> DataFrame:
@@ -55,7 +59,7 @@ def fill_gaps(aligned: DataFrame, backward: bool = True) -> DataFrame:
     Both passes use ``last(ignorenulls)`` over a running frame; the backward pass
     runs it over descending dates, which stays linear in the series length.
     """
-    fwd = F.last("value", ignorenulls=True).over(_by_date.rowsBetween(Window.unboundedPreceding, 0))
+    fwd = F.last("value", ignorenulls=True).over(_by_date().rowsBetween(Window.unboundedPreceding, 0))
     df = aligned.withColumn("_ffill", fwd)
     if backward:
         bwd_w = Window.partitionBy("ticker").orderBy(F.col("ds").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -78,7 +82,7 @@ def split_and_index(df: DataFrame, train_end=TRAIN_END) -> DataFrame:
     """Add ``split`` ('train' up to ``train_end`` inclusive, else 'test') and ``t``, the 0-based row number."""
     return df.withColumn(
         "split", F.when(F.col("ds") <= F.lit(train_end), F.lit("train")).otherwise(F.lit("test"))
-    ).withColumn("t", (F.row_number().over(_by_date) - 1).cast("int"))
+    ).withColumn("t", (F.row_number().over(_by_date()) - 1).cast("int"))
 
 
 def scale_panel(df: DataFrame, fit_on: str = "all", source: str = "value", target: str = "z") -> DataFrame:
@@ -95,15 +99,15 @@ def scale_panel(df: DataFrame, fit_on: str = "all", source: str = "value", targe
         v = F.when(F.col("split") == "train", F.col(source))
     else:
         raise ValueError(f"fit_on must be 'all' or 'train', not {fit_on!r}")
-    lo = F.min(v).over(_by_ticker)
-    hi = F.max(v).over(_by_ticker)
+    lo = F.min(v).over(_by_ticker())
+    hi = F.max(v).over(_by_ticker())
     return df.withColumn(target, minmax_scale(F.col(source), lo, hi))
 
 
 def require_values(df: DataFrame) -> DataFrame:
     """Fail the job, naming the ticker, when a ticker has no value on any day."""
     msg = F.concat(F.lit("ticker has no value at all: "), F.col("ticker"))
-    counted = df.withColumn("_n_values", F.count("value").over(_by_ticker))
+    counted = df.withColumn("_n_values", F.count("value").over(_by_ticker()))
     return counted.where(F.when(F.col("_n_values") == 0, F.raise_error(msg)).otherwise(F.lit(True))).drop("_n_values")
 
 
@@ -186,7 +190,7 @@ def split_lengths(prepared: DataFrame) -> DataFrame:
 
 def series_tail(prepared: DataFrame, k: int) -> DataFrame:
     """The ``k`` latest training rows of every ticker (all of them when fewer)."""
-    df = prepared.withColumn("_n_train", F.count_if(F.col("split") == "train").over(_by_ticker))
+    df = prepared.withColumn("_n_train", F.count_if(F.col("split") == "train").over(_by_ticker()))
     return df.where((F.col("split") == "train") & (F.col("t") >= F.col("_n_train") - k)).select("ticker", "t", "ds", "z")
 
 

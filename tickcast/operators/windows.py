@@ -11,12 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_by_ticker = Window.partitionBy("ticker")
-_by_date = Window.partitionBy("ticker").orderBy("ds")
+def _by_ticker():
+    return Window.partitionBy("ticker")
+
+
+def _by_date():
+    return Window.partitionBy("ticker").orderBy("ds")
 
 
 def _history(length: int):
-    return F.collect_list("z").over(_by_date.rowsBetween(-length, -1))
+    return F.collect_list("z").over(_by_date().rowsBetween(-length, -1))
 
 
 def lookback_windows(prepared: DataFrame, length: int = 60) -> DataFrame:
@@ -36,8 +40,8 @@ def inference_windows(prepared: DataFrame, length: int = 60) -> DataFrame:
     training value, so each prediction is a one-step forecast of a training day
     that is then compared with a test day.
     """
-    n = F.count_if(F.col("split") == "train").over(_by_ticker)
-    h = F.count_if(F.col("split") == "test").over(_by_ticker)
+    n = F.count_if(F.col("split") == "train").over(_by_ticker())
+    h = F.count_if(F.col("split") == "test").over(_by_ticker())
     df = prepared.withColumn("x", _history(length)).withColumn("_n", n).withColumn("_h", h)
     keep = (F.col("_n") >= F.col("_h") + length) & (F.col("t") >= F.col("_n") - F.col("_h")) & (F.col("t") < F.col("_n"))
     return df.where(keep).select(
