@@ -36,7 +36,7 @@ def parse_sheet_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     body = df.where(F.col("line_no") != 1).join(headers, "sheet", "left")
     cells = F.transform(F.split(F.col("text"), ";"), lambda c: F.trim(c))
-    body = body.withColumn("cells", cells).withColumn("ds", F.try_to_date(F.col("cells")[0], F.lit(DATE_FORMAT)))
+    body = body.withColumn("cells", cells).withColumn("ds", F.try_to_date(F.col("cells")[0], DATE_FORMAT))
     reason = (
         F.when(F.col("text") == "", F.lit("blank"))
         .when(F.col("text") == F.col("header"), F.lit("header"))
