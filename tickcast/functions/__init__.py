@@ -15,6 +15,7 @@ from tickcast.functions.text import (
     canonical_model,
     day_month_year,
     fold_ticker,
+    folded_ticker,
     model_rank,
     percent_text,
     run_stamp,
@@ -26,6 +27,7 @@ __all__ = [
     "canonical_model",
     "day_month_year",
     "fold_ticker",
+    "folded_ticker",
     "is_weekday",
     "minmax_inverse",
     "minmax_scale",

@@ -39,6 +39,15 @@ def fold_ticker(df: DataFrame, column: str = "ticker") -> DataFrame:
     return joined.withColumn(column, F.col("_folded")).drop("_spelling", "_folded")
 
 
+def folded_ticker(col: Column) -> Column:
+    """The folded form of a ticker column, row by row in Arrow batches.
+
+    For streams, where the distinct-spelling join of :func:`fold_ticker` is not
+    available.
+    """
+    return _nfkc_fold(col)
+
+
 def canonical_model(col: Column) -> Column:
     """Map a submitted model name to its canonical spelling; null for unknown models.
 

@@ -104,9 +104,9 @@ class StoredTable:
             out = out.unionByName(f)
         return out
 
-    def read(self) -> DataFrame:
-        """The current table."""
-        current = self._read_parts(self._current_parts(self.log()))
+    def read(self, parts: list[str] | None = None) -> DataFrame:
+        """The current table, or only the given partitions of it."""
+        current = self._read_parts(self._current_parts(self.log(), parts))
         return current if current is not None else self.spark.createDataFrame([], self.schema)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
