@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickcast.models import trees
+from tickcast.models import additive, trees
 from tickcast.plans.panel import prepared_panel
+from tickcast.plans.sql_common import PREPARED_PANEL
 
 
 def _train(prepared: DataFrame) -> DataFrame:
@@ -41,3 +42,62 @@ def _tree_forecast(prepared: DataFrame) -> DataFrame:
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's tree prediction for its test days; past the training rows it is one flat value."""
     return _tree_forecast(prepared_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
+
+
+ADDITIVE_HORIZON = 260
+
+
+def additive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend changepoint hinges and Fourier terms over each ticker's training rows and next 260 weekdays."""
+    feats = additive.features(prepared_panel(spark, data_dir), ADDITIVE_HORIZON)
+    return feats.select("ticker", "ds", "t_scaled", "yearly", "weekly", "hinges")
+
+
+ADDITIVE_FEATURES_SQL = f"""WITH {PREPARED_PANEL[1:]},
+train AS (SELECT ticker, ds, t FROM prepared WHERE split = 'train'),
+info AS (SELECT ticker, min(ds) AS first_ds, max(ds) AS last_ds, count(*) AS n FROM train GROUP BY ticker),
+pos AS (
+  SELECT ticker, j, CAST(round_even(j * (floor(n * 0.8) - 1) / 25.0, 0) AS BIGINT) AS p
+  FROM info, range(1, 26) r(j)
+),
+cps AS (
+  SELECT i.ticker, list(datediff('day', i.first_ds, tr.ds) / datediff('day', i.first_ds, i.last_ds) ORDER BY pos.j) AS s
+  FROM pos JOIN info i USING (ticker)
+  JOIN (SELECT ticker, ds, row_number() OVER (PARTITION BY ticker ORDER BY ds) - 1 AS p FROM train) tr
+    ON tr.ticker = pos.ticker AND tr.p = pos.p
+  GROUP BY i.ticker
+),
+fdays AS (
+  SELECT ticker, CAST(x AS DATE) AS ds FROM info, range(last_ds + INTERVAL 1 DAY, last_ds + INTERVAL 400 DAY, INTERVAL 1 DAY) r(x)
+  WHERE isodow(x) <= 5
+),
+fut AS (SELECT ticker, ds FROM (
+  SELECT ticker, ds, row_number() OVER (PARTITION BY ticker ORDER BY ds) AS step FROM fdays) WHERE step <= {ADDITIVE_HORIZON}),
+rows_ AS (SELECT ticker, ds FROM train UNION ALL SELECT ticker, ds FROM fut),
+base AS (
+  SELECT r.ticker, r.ds, CAST(datediff('day', i.first_ds, r.ds) AS DOUBLE) / datediff('day', i.first_ds, i.last_ds) AS t_scaled,
+         CAST(datediff('day', DATE '1970-01-01', r.ds) AS DOUBLE) AS u, c.s
+  FROM rows_ r JOIN info i USING (ticker) JOIN cps c USING (ticker)
+)
+SELECT ticker, ds, t_scaled,
+       flatten(list_transform(range(1, {additive.YEARLY_ORDER + 1}), lambda k: [sin(2 * pi() * k * u / {additive.YEAR_DAYS}), cos(2 * pi() * k * u / {additive.YEAR_DAYS})])) AS yearly,
+       flatten(list_transform(range(1, {additive.WEEKLY_ORDER + 1}), lambda k: [sin(2 * pi() * k * u / {additive.WEEK_DAYS}), cos(2 * pi() * k * u / {additive.WEEK_DAYS})])) AS weekly,
+       list_transform(s, lambda c: greatest(0.0, t_scaled - c)) AS hinges
+FROM base"""
+
+
+def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend-plus-seasonality coefficients per ticker, fitted on its scaled training series."""
+    return additive.fit(additive.features(prepared_panel(spark, data_dir), ADDITIVE_HORIZON))
+
+
+def _additive_forecast(prepared: DataFrame) -> DataFrame:
+    feats = additive.features(prepared, ADDITIVE_HORIZON)
+    models = additive.fit(feats)
+    future = feats.where(F.col("step") > 0).join(models, "ticker").select("ticker", "step", additive.predict().alias("yhat"))
+    return _test_steps(prepared).join(future, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")
+
+
+def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's additive-model forecast of its test days (the weekdays after its training end)."""
+    return _additive_forecast(prepared_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
