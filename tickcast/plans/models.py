@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickcast.models import additive, trees
+from tickcast.models import additive, lstm, trees
+from tickcast.operators import metrics as m
+from tickcast.plans.autoregressive import ORDER, holdout_forecast
 from tickcast.plans.panel import prepared_panel
 from tickcast.plans.sql_common import PREPARED_PANEL
+from tickcast.session import cut_lineage
 
 
 def _train(prepared: DataFrame) -> DataFrame:
@@ -101,3 +104,50 @@ def _additive_forecast(prepared: DataFrame) -> DataFrame:
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's additive-model forecast of its test days (the weekdays after its training end)."""
     return _additive_forecast(prepared_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
+
+
+def fit_lstm(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """A two-layer LSTM per ticker trained on 60-day windows of its training series: losses and weights."""
+    return lstm.fit(prepared_panel(spark, data_dir), epochs)
+
+
+def _lstm_forecast(prepared: DataFrame, source: str, epochs: int) -> DataFrame:
+    steps = lstm.forecast(prepared, source, epochs)
+    return _test_steps(prepared).join(steps, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")
+
+
+def forecast_lstm(spark: SparkSession, data_dir: str, source: str = "recursive", epochs: int = lstm.EPOCHS) -> DataFrame:
+    """Each ticker's LSTM forecast of its test days, recursive from the training end by default."""
+    return _lstm_forecast(prepared_panel(spark, data_dir), source, epochs).select("ticker", "step", "ds", "yhat")
+
+
+def lstm_train_tail_backtest(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """The original study's LSTM score: one-step predictions over the training tail against the test year.
+
+    Step ``h`` predicts training row ``n - H + h - 1`` from the 60 rows before
+    it and is compared with test row ``h``, so it measures how far the last
+    training year is from the test year rather than forecast skill.
+    """
+    pairs = _lstm_forecast(prepared_panel(spark, data_dir), "train_tail", epochs)
+    return m.error_metrics(pairs, ["ticker"], F.col("z") - F.col("yhat")).select("ticker", "n", "mse", "rmse", "mae")
+
+
+def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """One holdout backtest of the four models on every ticker: MSE, RMSE and MAE per ticker and model.
+
+    The panel is computed once and reused by the four model branches; the
+    forecasts are unioned and scored by a single aggregate.
+    """
+    prepared = cut_lineage(prepared_panel(spark, data_dir))
+    branches = [
+        ("ARIMA", holdout_forecast(prepared, ORDER).select("ticker", "step", "z", "yhat")),
+        ("XGBoost", _tree_forecast(prepared).select("ticker", "step", "z", "yhat")),
+        ("Prophet", _additive_forecast(prepared).select("ticker", "step", "z", "yhat")),
+        ("LSTM", _lstm_forecast(prepared, "recursive", epochs).select("ticker", "step", "z", "yhat")),
+    ]
+    union = None
+    for name, df in branches:
+        df = df.withColumn("model", F.lit(name))
+        union = df if union is None else union.unionByName(df)
+    scored = m.error_metrics(union, ["ticker", "model"], F.col("z") - F.col("yhat"))
+    return scored.select("ticker", "model", "n", "mse", "rmse", "mae")

@@ -51,3 +51,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and return the reloaded frame."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_groups(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` by ``key`` into a fixed number of partitions for CPU-heavy per-group work.
+
+    Adaptive execution merges small shuffle partitions, which would put the
+    fits of many series into one task; an explicit partition count is kept as
+    it is, and the grouped operator that follows reuses this partitioning.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism * 4)
+    return df.repartition(n, key)
