@@ -52,6 +52,16 @@ def align_to_weekdays(panel: DataFrame) -> DataFrame:
     return grid.join(panel, ["ticker", "ds"], "left").withColumn("observed", F.col("value").isNotNull())
 
 
+def drop_incomplete_days(aligned: DataFrame) -> DataFrame:
+    """Keep only the days on which every ticker has a value, the alternative to filling gaps.
+
+    The days with any missing value are found by one aggregate per day and
+    removed with an anti join, so no per-day list is gathered anywhere.
+    """
+    gaps = aligned.where(F.col("value").isNull()).select("ds").distinct()
+    return aligned.join(gaps, "ds", "left_anti")
+
+
 def fill_gaps(aligned: DataFrame, backward: bool = True) -> DataFrame:
     """Forward fill ``value`` per ticker, then backward fill the leading gap.
 

@@ -168,6 +168,17 @@ SELECT exchange, ds, CAST(row_number() OVER (PARTITION BY exchange ORDER BY ds)
 """
 
 
+def complete_days_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekday panel before filling, cut to the days on which every ticker has a price."""
+    aligned = P.align_to_weekdays(P.price_panel(read_quotes(spark, data_dir)))
+    return P.drop_incomplete_days(aligned).select("ticker", "ds", "value")
+
+
+COMPLETE_DAYS_PANEL_SQL = f"""WITH {PREPARED_PANEL[1:]}
+SELECT ticker, ds, raw AS value FROM grid
+WHERE ds NOT IN (SELECT ds FROM grid WHERE raw IS NULL)"""
+
+
 def prepare_panel_exchange_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel on each listed ticker's own exchange trading days, scaled on training rows."""
     return P.exchange_calendar_panel(
