@@ -89,8 +89,10 @@ def quote_batch_rows(quotes: DataFrame) -> DataFrame:
 def merge_quote_batches(spark: SparkSession, quotes: DataFrame, root: str, batches: list[str], unit: str = "year") -> StoredTable:
     """Merge the given ``published_at`` batches of ``quotes`` into the bar table at ``root``, in the order given."""
     table = bar_table(spark, root)
+    # The ticker spellings are folded once for the whole feed; each batch then only filters.
+    rows = quote_batch_rows(quotes)
     for b in batches:
-        table.merge(b, quote_batch_rows(quotes.where(in_batch("published_at", unit, b))))
+        table.merge(b, rows.where(in_batch("published_at", unit, b)))
     return table
 
 
