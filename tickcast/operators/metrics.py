@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickcast.functions import MODEL_ORDER, model_rank
 
@@ -48,6 +49,31 @@ def mean_over(metrics: DataFrame, keys: list[str], count_name: str) -> DataFrame
     )
 
 
+def select_numeric(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` followed by every numeric column of ``df``; text, date and other columns are left out."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in keys]
+    return df.select(*keys, *numeric)
+
+
+def drop_empty_rows(df: DataFrame, values: list[str]) -> DataFrame:
+    """Drop rows in which every one of ``values`` is null or NaN."""
+    return df.dropna(how="all", subset=values)
+
+
+def summarize_saved(saved: DataFrame, keys: list[str]) -> DataFrame:
+    """Average every numeric column of saved metric rows per ``keys``, in long form.
+
+    One row per group and metric name (upper-cased column name) with the number
+    of saved rows averaged (``n_runs``). Rows without any value are ignored.
+    """
+    numeric = select_numeric(saved, keys)
+    values = [c for c in numeric.columns if c not in keys]
+    means = drop_empty_rows(numeric, values).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_runs"), *[F.avg(c).alias(c.upper()) for c in values]
+    )
+    return means.unpivot([*keys, "n_runs"], [c.upper() for c in values], "metric", "value")
+
+
 def best_model(metrics: DataFrame, keys: list[str], by: str = "rmse") -> DataFrame:
     """Per group of ``keys``: the model with the lowest ``by``, ties in model order, and how many were scored."""
     best = F.min(F.struct(F.col(by), model_rank(F.col("model")).alias("r"), F.col("model"))).alias("b")

@@ -11,7 +11,7 @@ from tickcast.operators import metrics as m
 from tickcast.operators import reports as r
 from tickcast.plans.sql_common import FORECAST_PAIRS, WINNING_FORECASTS
 from tickcast.session import work_dir
-from tickcast.sources import read_forecasts, read_quotes
+from tickcast.sources import read_forecasts, read_metrics, read_quotes
 from tickcast.sources.sinks import check_round_trip, read_csv, write_parquet
 
 RUN_KEY = ["run_label", "ticker", "model"]
@@ -204,6 +204,29 @@ def write_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None =
 WRITE_RUN_OUTPUTS_SQL = f"WITH {FORECAST_PAIRS[1:]}\nSELECT run_label, ticker, model, mse, rmse, mae FROM scored"
 
 
+def summarize_saved_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every run's metrics, read the saved files of all runs back and average them per model and ticker.
+
+    The summary is long: one row per model, ticker and metric name, with the
+    number of runs averaged. It reads whatever run folders sit below
+    ``<out_dir>/metrics_csv``, so runs published earlier into the same folder
+    are summarised together with this one.
+    """
+    out_dir = out_dir or work_dir(spark, "summarize_saved_metrics")
+    write_run_outputs(spark, data_dir, out_dir)
+    return m.summarize_saved(read_metrics(spark, f"{out_dir}/metrics_csv"), ["model", "ticker"])
+
+
+SUMMARIZE_SAVED_METRICS_SQL = f"""WITH {FORECAST_PAIRS[1:]},
+means AS (
+  SELECT model, ticker, count(*) AS n_runs, avg(mse) AS mse, avg(rmse) AS rmse, avg(mae) AS mae
+  FROM scored WHERE NOT (mse IS NULL AND rmse IS NULL AND mae IS NULL) GROUP BY model, ticker
+)
+SELECT model, ticker, n_runs, 'MSE' AS metric, mse AS value FROM means
+UNION ALL SELECT model, ticker, n_runs, 'RMSE', rmse FROM means
+UNION ALL SELECT model, ticker, n_runs, 'MAE', mae FROM means"""
+
+
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.detail_report(_pairs(spark, data_dir))
 

@@ -6,6 +6,7 @@ from tickcast.sources.tables import (
     read_exchange_holidays,
     read_forecasts,
     read_listings,
+    read_metrics,
     read_quotes,
     read_sheet_lines,
     read_table,
@@ -18,6 +19,7 @@ __all__ = [
     "read_exchange_holidays",
     "read_forecasts",
     "read_listings",
+    "read_metrics",
     "read_quotes",
     "read_sheet_lines",
     "read_table",

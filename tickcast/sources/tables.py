@@ -125,3 +125,28 @@ def read_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sheet_lines")
+
+
+# Layout of a saved metrics file: one row per ticker and model, with the run
+# taken from the ``run_label=<run>`` folder the file sits in.
+SAVED_METRICS_SCHEMA = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("mse", T.DoubleType()),
+        T.StructField("rmse", T.DoubleType()),
+        T.StructField("mae", T.DoubleType()),
+        T.StructField("run_label", T.StringType()),
+    ]
+)
+
+
+def read_metrics(spark: SparkSession, path: str, schema: T.StructType | None = SAVED_METRICS_SCHEMA) -> DataFrame:
+    """Read saved metrics files (CSV with a header line) below ``path``, every run folder at once.
+
+    The declared schema is the default; ``schema=None`` infers the types instead,
+    which costs one extra pass over the files and is meant for foreign layouts.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
