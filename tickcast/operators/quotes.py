@@ -78,19 +78,38 @@ def daily_bars(quotes: DataFrame, columns: list[str], start=None, end=None) -> D
     return winning_quotes(valid, columns)
 
 
+def distinct_messages(quotes: DataFrame) -> DataFrame:
+    """One row per ``quote_id``.
+
+    Rows with one ``quote_id`` are copies of one message. The de-duplication is
+    a hash aggregate, so copies collapse on the map side before the shuffle and
+    a message copied many times never reaches one task whole.
+    """
+    return quotes.dropDuplicates(["quote_id"])
+
+
 def classify_messages(quotes: DataFrame, columns: list[str]) -> DataFrame:
-    """Label every message with the first reason in ``REJECT_REASONS`` that applies.
+    """Label every distinct message with the first reason in ``REJECT_REASONS`` that applies.
 
     A message is ``superseded`` when it is not the winner of its bar and
     ``bad_close`` when it is the winner but its close is null, NaN, zero or
-    negative. Copies of one ``quote_id`` get the same label. Adds ``reason``
-    and ``is_winner``.
+    negative. Copies of one ``quote_id`` are kept once. Adds ``reason`` and
+    ``is_winner``.
+
+    Winners come from a partially aggregated ``max`` per bar and are matched
+    back by ``quote_id``, which is unique on both sides, so neither a bar with
+    many snapshots nor a ticker with a large share of the feed concentrates in
+    one task (a window over the bar would hold all of its messages at once).
     """
     keep = list(dict.fromkeys(["quote_id", "ticker", "trade_date", *MESSAGE_ORDER, "close", *columns]))
-    q = validate_quotes(quotes.select(*keep))
-    bar = Window.partitionBy("ticker", "trade_date")
-    key = F.struct(*[F.col(c) for c in MESSAGE_ORDER])
-    is_winner = F.when(F.col("invalid_reason").isNull(), key == F.max(key).over(bar)).otherwise(F.lit(False))
+    msgs = distinct_messages(validate_quotes(quotes.select(*keep)))
+    best = F.max(F.struct(*[F.col(c) for c in MESSAGE_ORDER])).alias("w")
+    winners = (
+        msgs.where(F.col("invalid_reason").isNull())
+        .groupBy("ticker", "trade_date")
+        .agg(best)
+        .select(F.col("w.quote_id").alias("quote_id"), F.lit(True).alias("is_winner"))
+    )
     close = nan_to_null(F.col("close"))
     reason = F.coalesce(
         F.col("invalid_reason"),
@@ -98,7 +117,12 @@ def classify_messages(quotes: DataFrame, columns: list[str]) -> DataFrame:
         .when(close.isNull() | (close <= 0), F.lit("bad_close"))
         .otherwise(F.lit("accepted")),
     )
-    return q.withColumn("is_winner", is_winner).withColumn("reason", reason).drop("invalid_reason")
+    return (
+        msgs.join(winners, "quote_id", "left")
+        .withColumn("is_winner", F.coalesce(F.col("is_winner"), F.lit(False)))
+        .withColumn("reason", reason)
+        .drop("invalid_reason")
+    )
 
 
 def reject_counts(classified: DataFrame) -> DataFrame:
@@ -108,7 +132,7 @@ def reject_counts(classified: DataFrame) -> DataFrame:
 
 def clean_bars(classified: DataFrame, columns: list[str]) -> DataFrame:
     """The winning message of every bar, NaN prices as null and ``close_ok`` for a usable close."""
-    winners = classified.where(F.col("is_winner")).dropDuplicates(["ticker", "trade_date"])
+    winners = classified.where(F.col("is_winner"))
     cols = [F.col("ticker"), F.col("trade_date")]
     for c in columns:
         cols.append((nan_to_null(F.col(c)) if c in PRICE_COLUMNS else F.col(c)).alias(c))
@@ -121,16 +145,17 @@ def revision_history(quotes: DataFrame) -> DataFrame:
     """Version history of every bar that received at least two distinct messages.
 
     Versions are numbered from 1 by ``published_at``, ``revision``, ``quote_id``;
-    the last is current. Copies of one message count once.
+    the last is current. Copies of one message count once: they are collapsed
+    on the map side before the bar window, which then holds the distinct
+    messages of one ticker and day, a number set by the vendor's publishing
+    rate rather than by the size of the feed.
     """
     cols = ["close", "adj_close"]
-    valid = valid_quotes(quotes, cols)
+    valid = distinct_messages(valid_quotes(quotes, ["quote_id", *cols]))
     bar = Window.partitionBy("ticker", "trade_date")
-    ordered = bar.orderBy(*MESSAGE_ORDER)
     msgs = (
-        valid.withColumn("version", F.dense_rank().over(ordered))
-        .dropDuplicates(["ticker", "trade_date", "quote_id"])
-        .withColumn("n_versions", F.max("version").over(bar))
+        valid.withColumn("version", F.row_number().over(bar.orderBy(*MESSAGE_ORDER)))
+        .withColumn("n_versions", F.count(F.lit(1)).over(bar))
         .where(F.col("n_versions") >= 2)
     )
     return msgs.select(
