@@ -114,6 +114,22 @@ class StoredTable:
         best = F.max(F.struct(*self.order, *payload)).alias("w")
         return rows.groupBy(*self.key).agg(best).select(*self.key, "w.*").select(*self.schema.names)
 
+    def _spread(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        """Spread the rows of each touched partition over several write tasks.
+
+        Rows are hashed on (partition, key slice), where the key slice splits each
+        partition into ``ceil(tasks / n_parts)`` pieces. A partition holding most
+        of the table (one large run, one busy month) is thus written by many
+        tasks, and one merge writes about ``spark.sql.shuffle.partitions`` files.
+        """
+        try:
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        except ValueError:
+            tasks = self.spark.sparkContext.defaultParallelism
+        pieces = max(1, -(-tasks // max(n_parts, 1)))
+        piece = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(pieces))
+        return rows.repartition(tasks, F.col(self.partition), piece)
+
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge ``rows`` as batch ``batch_id``; returns False when the batch was merged before."""
         log = self.log()
@@ -127,7 +143,7 @@ class StoredTable:
                 combined = rows if current is None else current.unionByName(rows)
                 write_id = uuid.uuid4().hex
                 data_dir = f"{self.root}/data/{write_id}"
-                self._winners(combined).repartition(self.partition).write.partitionBy(self.partition).parquet(data_dir)
+                self._spread(self._winners(combined), len(touched)).write.partitionBy(self.partition).parquet(data_dir)
             else:
                 write_id, data_dir = uuid.uuid4().hex, ""
             seq = max((r[0] for r in log), default=-1) + 1

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tickcast.models import additive, lstm, trees
 from tickcast.operators import metrics as m
 from tickcast.plans.autoregressive import ORDER, holdout_forecast
-from tickcast.plans.panel import prepared_panel
+from tickcast.plans.panel import prepared_panel, stored_panel
 from tickcast.plans.sql_common import PREPARED_PANEL
-from tickcast.session import cut_lineage
 
 
 def _train(prepared: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def _tree_forecast(prepared: DataFrame) -> DataFrame:
 
 def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's tree prediction for its test days; past the training rows it is one flat value."""
-    return _tree_forecast(prepared_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
+    return _tree_forecast(stored_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
 
 
 ADDITIVE_HORIZON = 260
@@ -52,7 +51,7 @@ ADDITIVE_HORIZON = 260
 
 def additive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend changepoint hinges and Fourier terms over each ticker's training rows and next 260 weekdays."""
-    feats = additive.features(prepared_panel(spark, data_dir), ADDITIVE_HORIZON)
+    feats = additive.features(stored_panel(spark, data_dir), ADDITIVE_HORIZON)
     return feats.select("ticker", "ds", "t_scaled", "yearly", "weekly", "hinges")
 
 
@@ -91,7 +90,7 @@ FROM base"""
 
 def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend-plus-seasonality coefficients per ticker, fitted on its scaled training series."""
-    return additive.fit(additive.features(prepared_panel(spark, data_dir), ADDITIVE_HORIZON))
+    return additive.fit(additive.features(stored_panel(spark, data_dir), ADDITIVE_HORIZON))
 
 
 def _additive_forecast(prepared: DataFrame) -> DataFrame:
@@ -103,7 +102,7 @@ def _additive_forecast(prepared: DataFrame) -> DataFrame:
 
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's additive-model forecast of its test days (the weekdays after its training end)."""
-    return _additive_forecast(prepared_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
+    return _additive_forecast(stored_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
 
 
 def fit_lstm(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
@@ -118,7 +117,7 @@ def _lstm_forecast(prepared: DataFrame, source: str, epochs: int) -> DataFrame:
 
 def forecast_lstm(spark: SparkSession, data_dir: str, source: str = "recursive", epochs: int = lstm.EPOCHS) -> DataFrame:
     """Each ticker's LSTM forecast of its test days, recursive from the training end by default."""
-    return _lstm_forecast(prepared_panel(spark, data_dir), source, epochs).select("ticker", "step", "ds", "yhat")
+    return _lstm_forecast(stored_panel(spark, data_dir), source, epochs).select("ticker", "step", "ds", "yhat")
 
 
 def lstm_train_tail_backtest(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
@@ -128,7 +127,7 @@ def lstm_train_tail_backtest(spark: SparkSession, data_dir: str, epochs: int = l
     it and is compared with test row ``h``, so it measures how far the last
     training year is from the test year rather than forecast skill.
     """
-    pairs = _lstm_forecast(prepared_panel(spark, data_dir), "train_tail", epochs)
+    pairs = _lstm_forecast(stored_panel(spark, data_dir), "train_tail", epochs)
     return m.error_metrics(pairs, ["ticker"], F.col("z") - F.col("yhat")).select("ticker", "n", "mse", "rmse", "mae")
 
 
@@ -138,7 +137,7 @@ def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS
     The panel is computed once and reused by the four model branches; the
     forecasts are unioned and scored by a single aggregate.
     """
-    prepared = cut_lineage(prepared_panel(spark, data_dir))
+    prepared = stored_panel(spark, data_dir)
     branches = [
         ("ARIMA", holdout_forecast(prepared, ORDER).select("ticker", "step", "z", "yhat")),
         ("XGBoost", _tree_forecast(prepared).select("ticker", "step", "z", "yhat")),

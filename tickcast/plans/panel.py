@@ -15,7 +15,7 @@ from tickcast.operators.sheets import panel_sheet_lines
 from tickcast.operators.windows import inference_windows as cut_inference_windows
 from tickcast.operators.windows import lookback_windows as cut_lookback_windows
 from tickcast.plans.sql_common import PREPARED_PANEL
-from tickcast.session import work_dir
+from tickcast.session import cut_lineage, work_dir
 from tickcast.sources import read_exchange_holidays, read_listings, read_quotes
 from tickcast.sources.sinks import check_round_trip, read_csv
 
@@ -30,6 +30,17 @@ def prepared_panel(spark: SparkSession, data_dir: str, fit_on: str = "all") -> D
     return P.prepare_panel(read_quotes(spark, data_dir), fit_on=fit_on)
 
 
+def stored_panel(spark: SparkSession, data_dir: str, fit_on: str = "all") -> DataFrame:
+    """The prepared panel written once to the shared checkpoint folder and read back.
+
+    Jobs that use the panel in several branches (model fits, test rows,
+    forecast days) read this copy, so the feed is de-duplicated and the
+    calendar filled once per job rather than once per branch, and a lost
+    executor recomputes from the stored panel instead of from the raw feed.
+    """
+    return cut_lineage(prepared_panel(spark, data_dir, fit_on))
+
+
 def prepare_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as the original study prepares it, scaled on all rows (the test year leaks into the scale)."""
     return prepared_panel(spark, data_dir, "all")
