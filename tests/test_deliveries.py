@@ -36,3 +36,27 @@ def test_forecast_batches_by_day_in_any_order(spark, sf0001, tmp_path):
     D.merge_forecast_batches(spark, forecasts, root, batches[1::2], "day")
     table = D.merge_forecast_batches(spark, forecasts, root, batches[::-1], "day")
     assert_same(table.read(), sf0001, D.MERGE_FORECAST_SUBMISSIONS_SQL)
+
+
+def test_a_partition_holding_most_rows_is_written_by_several_tasks(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import types as T
+
+    from tickcast.operators.upsert import StoredTable
+
+    schema = T.StructType(
+        [T.StructField("k", T.LongType()), T.StructField("v", T.LongType()), T.StructField("part", T.StringType())]
+    )
+    # Made-up rows: one partition holds 400 keys, the other 3; key 7 arrives twice and the greater v wins.
+    rows = [(i, i, "big") for i in range(400)] + [(i, i, "small") for i in range(1000, 1003)] + [(7, 99, "big")]
+    root = str(tmp_path / "table")
+    table = StoredTable(spark, root, schema, ["k"], ["v"], "part")
+    assert table.merge("b1", spark.createDataFrame(rows, schema))
+    big_files = glob.glob(f"{root}/data/*/part=big/*.parquet")
+    assert len(big_files) > 1
+    got = {(r.k, r.v) for r in table.read().collect()}
+    assert len(got) == 403 and (7, 99) in got
+    # A fresh object on the same folder (a restarted job) sees the same commits as the writer's cache.
+    assert sorted(StoredTable(spark, root, schema, ["k"], ["v"], "part").log()) == sorted(table.log())
+    assert not table.merge("b1", spark.createDataFrame(rows, schema))

@@ -65,16 +65,24 @@ class StoredTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: list[str], order: list[str], partition: str):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.key, self.order, self.partition = key, order, partition
+        # Commit records already known, by commit folder name. A record never changes
+        # once its _SUCCESS marker exists, so only folders not seen before are read.
+        self._records: dict[str, list[tuple]] = {}
 
     def log(self) -> list[tuple]:
         """The commit records: one ``(seq, batch_id, part, data_dir)`` per merged batch and touched partition.
 
         The log has one row per commit and partition, so it stays small enough to hold on the driver.
         """
-        dirs = _committed_dirs(self.spark, self.root)
-        if not dirs:
-            return []
-        return [tuple(r) for r in self.spark.read.schema(LOG_SCHEMA).json(dirs).collect()]
+        folders = {d.rstrip("/").rsplit("/", 1)[-1]: d for d in _committed_dirs(self.spark, self.root)}
+        new = [d for name, d in folders.items() if name not in self._records]
+        if new:
+            path = F.input_file_name().alias("_file")
+            for r in self.spark.read.schema(LOG_SCHEMA).json(new).select(*LOG_SCHEMA.names, path).collect():
+                self._records.setdefault(r["_file"].rsplit("/", 2)[-2], []).append(tuple(r)[:-1])
+            for name in folders:
+                self._records.setdefault(name, [])
+        return [rec for name in folders for rec in self._records[name]]
 
     def merged_batches(self, log: list[tuple] | None = None) -> set[str]:
         """Ids of the batches already merged."""
@@ -149,6 +157,7 @@ class StoredTable:
             seq = max((r[0] for r in log), default=-1) + 1
             record = [(seq, batch_id, part, data_dir) for part in touched] or [(seq, batch_id, None, None)]
             self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.json(f"{self.root}/_log/{seq:010d}-{write_id}")
+            self._records[f"{seq:010d}-{write_id}"] = record
         finally:
             rows.unpersist()
         return True

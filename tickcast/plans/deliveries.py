@@ -8,6 +8,8 @@ batch, so a stopped job is simply run again and skips what it already merged.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +67,30 @@ def batch_ids(df: DataFrame, ts: str, unit: str) -> list[str]:
     return [r[0] for r in df.select(label.alias("b")).where(F.col("b").isNotNull()).distinct().orderBy("b").collect()]
 
 
+def batch_span(unit: str, batch_id: str) -> tuple[dt.date, dt.date]:
+    """First day of batch ``batch_id`` and first day of the next batch."""
+    if unit == "year":
+        first = dt.date(int(batch_id), 1, 1)
+        return first, first.replace(year=first.year + 1)
+    if unit == "month":
+        y, m = (int(p) for p in batch_id.split("-"))
+        return dt.date(y, m, 1), dt.date(y + m // 12, m % 12 + 1, 1)
+    if unit == "day":
+        first = dt.date.fromisoformat(batch_id)
+        return first, first + dt.timedelta(days=1)
+    raise ValueError(f"unit must be one of {sorted(BATCH_FORMATS)}, not {unit!r}")
+
+
 def in_batch(ts: str, unit: str, batch_id: str):
-    return F.date_format(F.col(ts), BATCH_FORMATS[unit]) == F.lit(batch_id)
+    """Rows whose ``ts`` falls in the batch, in the session time zone.
+
+    A range on the raw column rather than a comparison of formatted text, so
+    Parquet row groups outside the batch are skipped by their min/max statistics.
+    """
+    first, after = batch_span(unit, batch_id)
+    start = F.lit(f"{first.isoformat()} 00:00:00").cast("timestamp")
+    end = F.lit(f"{after.isoformat()} 00:00:00").cast("timestamp")
+    return (F.col(ts) >= start) & (F.col(ts) < end)
 
 
 def quote_batch_rows(quotes: DataFrame) -> DataFrame:
