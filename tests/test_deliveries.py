@@ -60,3 +60,12 @@ def test_a_partition_holding_most_rows_is_written_by_several_tasks(spark, tmp_pa
     # A fresh object on the same folder (a restarted job) sees the same commits as the writer's cache.
     assert sorted(StoredTable(spark, root, schema, ["k"], ["v"], "part").log()) == sorted(table.log())
     assert not table.merge("b1", spark.createDataFrame(rows, schema))
+
+
+def test_batch_spans_cover_exactly_one_period():
+    import datetime as dt
+
+    assert D.batch_span("year", "2015") == (dt.date(2015, 1, 1), dt.date(2016, 1, 1))
+    assert D.batch_span("month", "2015-12") == (dt.date(2015, 12, 1), dt.date(2016, 1, 1))
+    assert D.batch_span("month", "2016-02") == (dt.date(2016, 2, 1), dt.date(2016, 3, 1))
+    assert D.batch_span("day", "2016-02-29") == (dt.date(2016, 2, 29), dt.date(2016, 3, 1))
