@@ -131,13 +131,15 @@ def lstm_train_tail_backtest(spark: SparkSession, data_dir: str, epochs: int = l
     return m.error_metrics(pairs, ["ticker"], F.col("z") - F.col("yhat")).select("ticker", "n", "mse", "rmse", "mae")
 
 
-def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS, fit_on: str = "all") -> DataFrame:
     """One holdout backtest of the four models on every ticker: MSE, RMSE and MAE per ticker and model.
 
     The panel is computed once and reused by the four model branches; the
-    forecasts are unioned and scored by a single aggregate.
+    forecasts are unioned and scored by a single aggregate. ``fit_on='all'``
+    scales each ticker on all of its rows, as the original study did, so its
+    errors are in the study's units; ``'train'`` scales on training rows only.
     """
-    prepared = stored_panel(spark, data_dir)
+    prepared = stored_panel(spark, data_dir, fit_on)
     branches = [
         ("ARIMA", holdout_forecast(prepared, ORDER).select("ticker", "step", "z", "yhat")),
         ("XGBoost", _tree_forecast(prepared).select("ticker", "step", "z", "yhat")),
@@ -150,3 +152,13 @@ def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS
         union = df if union is None else union.unionByName(df)
     scored = m.error_metrics(union, ["ticker", "model"], F.col("z") - F.col("yhat"))
     return scored.select("ticker", "model", "n", "mse", "rmse", "mae")
+
+
+def compare_models_train_fit(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """The four-model backtest with every ticker scaled on its training rows only.
+
+    The test year then shapes neither the scale nor the fits, so the errors
+    measure forecasts made without any knowledge of the holdout year (test
+    values may fall outside [-1, 1]).
+    """
+    return compare_models(spark, data_dir, epochs, fit_on="train")
