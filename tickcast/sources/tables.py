@@ -1,8 +1,9 @@
 """Readers for the input tables, each with an explicit schema.
 
-A reader never infers types: a vendor file whose column types drift fails the
-read instead of silently changing downstream arithmetic. Tables are stored as
-``<data_dir>/<name>.parquet``.
+A reader of the input tables never infers types: a vendor file whose column
+types drift fails the read instead of silently changing downstream arithmetic.
+Tables are stored as ``<data_dir>/<name>.parquet``. Only ``read_metrics`` can
+infer types, on request, for metric files written by other tools.
 """
 
 from __future__ import annotations
