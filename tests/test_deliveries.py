@@ -52,7 +52,12 @@ def test_a_partition_holding_most_rows_is_written_by_several_tasks(spark, tmp_pa
     rows = [(i, i, "big") for i in range(400)] + [(i, i, "small") for i in range(1000, 1003)] + [(7, 99, "big")]
     root = str(tmp_path / "table")
     table = StoredTable(spark, root, schema, ["k"], ["v"], "part")
-    assert table.merge("b1", spark.createDataFrame(rows, schema))
+    # Adaptive execution would merge these few rows into one file; switch that off to see the spread itself.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert table.merge("b1", spark.createDataFrame(rows, schema))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     big_files = glob.glob(f"{root}/data/*/part=big/*.parquet")
     assert len(big_files) > 1
     got = {(r.k, r.v) for r in table.read().collect()}

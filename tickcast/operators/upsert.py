@@ -126,9 +126,11 @@ class StoredTable:
         """Spread the rows of each touched partition over several write tasks.
 
         Rows are hashed on (partition, key slice), where the key slice splits each
-        partition into ``ceil(tasks / n_parts)`` pieces. A partition holding most
-        of the table (one large run, one busy month) is thus written by many
-        tasks, and one merge writes about ``spark.sql.shuffle.partitions`` files.
+        partition into ``ceil(shuffle partitions / n_parts)`` pieces, so a
+        partition holding most of the table (one large run, one busy month) is
+        written by many tasks. No partition count is fixed, so adaptive execution
+        still merges small outputs and a small batch does not scatter into many
+        tiny files.
         """
         try:
             tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
@@ -136,7 +138,7 @@ class StoredTable:
             tasks = self.spark.sparkContext.defaultParallelism
         pieces = max(1, -(-tasks // max(n_parts, 1)))
         piece = F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(pieces))
-        return rows.repartition(tasks, F.col(self.partition), piece)
+        return rows.repartition(F.col(self.partition), piece)
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge ``rows`` as batch ``batch_id``; returns False when the batch was merged before."""
