@@ -4,7 +4,9 @@ A byte position has an earlier match if, among the suffixes that begin with the
 position; it then lies next to it when suffixes are ordered by their beginnings and, among equals, by position. That
 order is needed only among suffixes that can be equal, so the work is dealt out by content: of every window of
 ``length`` bytes the k-gram with the smallest hash is its anchor, equal windows have equal anchors, and a run of windows
-with one anchor travels as one segment to the task that sorts all segments of that anchor.
+with one anchor travels as one segment to the task that sorts all segments of that anchor. Segments whose anchor occurs
+only once stay behind: a first pass counts anchors and leaves a bit filter of fixed size, which may let a few too many
+through but holds no repeated one back.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from tickcast.llm.text_bytes import run_hashes, slices
 
 ANCHOR = 24  # bytes
-TASK_BYTES = 6 << 20  # segment text that one group of anchors is meant to hold
+TASK_BYTES = 4 << 20  # corpus text for each group of anchors; their segments take about as much
+FILTER_BITS = 1 << 27  # for anchors that occur more than once
 
 SEGMENT = np.dtype([
     ("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("bytes", "<i4"),
@@ -53,6 +56,35 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     return first, closing - first + 1, grams[anchors[first]]
 
 
+def repeated_anchors(texts: DataFrame, length: int, bits: int = FILTER_BITS) -> np.ndarray:
+    """Bit filter, in words of 64, of the anchors that occur more than once in the column ``text``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [segments(*s, length)[2] for s in slices(batch.column(0), lower=False)]
+            anchors, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
+
+    repeated = texts.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    words = repeated.groupBy(F.shiftright(F.col("anchor").bitwiseAND(bits - 1), 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(anchor & 63 as int)))").alias("mask")
+    ).toArrow()
+    table = np.zeros(bits // 64, np.int64)
+    table[words["word"].to_numpy()] = words["mask"].to_numpy()
+    return table.view(np.uint64)
+
+
+def _beginnings(text: np.ndarray, begin: np.ndarray, length: int, block: int = 1 << 19) -> np.ndarray:
+    """Hash of the ``length`` bytes from each position in ``begin``, one block of the text at a time."""
+    hashes = np.zeros(len(begin), np.uint64)
+    order = np.argsort(begin, kind="stable")
+    cuts = np.searchsorted(begin[order], np.arange(0, len(text) + block, block))
+    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        at = begin[order[a:b]] - i * block
+        hashes[order[a:b]] = run_hashes(text[i * block : (i + 1) * block + length], at, at + length)
+    return hashes
+
+
 def _packed(parts: list[tuple[np.ndarray, list[bytes]]], groups: int) -> pa.RecordBatch:
     """One row per group of anchors: its segments' table and their texts, each distinct text once."""
     table = np.concatenate([t for t, _ in parts])
@@ -111,7 +143,7 @@ def _matched(table: pa.Table, length: int, keep_first: bool) -> pa.Table:
         segment = np.repeat(np.arange(len(chosen)), chosen["windows"])
         within = np.arange(len(segment)) - np.repeat(np.cumsum(chosen["windows"]) - chosen["windows"], chosen["windows"])
         begin = text_at[segment] + within
-        beginnings = run_hashes(text, begin, begin + length)
+        beginnings = _beginnings(text, begin, length)
         order = np.lexsort((within, rank[segment], beginnings))
         earlier = np.zeros(len(order), bool)
         earlier[1:] = beginnings[order][1:] == beginnings[order][:-1]
@@ -132,7 +164,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     """
     keyed = docs.select(*document_key(), "text").where(F.octet_length("text") >= length)
     total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = 3 * total // TASK_BYTES + 1
+    groups = total // TASK_BYTES + 1
+    repeated = docs.sparkSession.sparkContext.broadcast(repeated_anchors(keyed, length))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -141,6 +174,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
             at = 0
             for data, offsets in slices(batch.column("text"), lower=False):
                 first, windows, anchors = segments(data, offsets, length)
+                mask = repeated.value[(anchors & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)]
+                shared = (mask >> (anchors & np.uint64(63)) & np.uint64(1)).astype(bool)
+                first, windows, anchors = first[shared], windows[shared], anchors[shared]
                 text_of = np.searchsorted(offsets, first, "right") - 1
                 table = np.zeros(len(first), SEGMENT)
                 table["anchor"], table["windows"], table["bytes"] = anchors, windows, windows + length - 1

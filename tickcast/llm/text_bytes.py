@@ -1,6 +1,6 @@
 """Texts of an Arrow batch as one NumPy byte array, with words and hashes worked out for all of them at once.
 
-Texts are taken in slices of a few megabytes, so temporary arrays stay small whatever the batch holds; a single text
+Texts are taken in slices of a megabyte, so temporary arrays stay small whatever the batch holds; a single text
 longer than that makes a slice of its own. A separator byte stands behind every text, so nothing spans two texts.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1_000_000
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
