@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickcast.session import broadcast_if_small
 
 # Canonical model names in the fixed run order of a backtest.
 MODEL_ORDER = ["ARIMA", "XGBoost", "Prophet", "LSTM"]
@@ -34,7 +33,7 @@ def fold_ticker(df: DataFrame, column: str = "ticker") -> DataFrame:
     The small spelling map is joined back, broadcast when its size allows.
     """
     spellings = df.select(F.col(column).alias("_spelling")).where(F.col("_spelling").isNotNull()).distinct()
-    mapping = broadcast_if_small(spellings.withColumn("_folded", _nfkc_fold("_spelling")))
+    mapping = spellings.withColumn("_folded", _nfkc_fold("_spelling"))
     joined = df.join(mapping, df[column] == mapping["_spelling"], "left")
     return joined.withColumn(column, F.col("_folded")).drop("_spelling", "_folded")
 

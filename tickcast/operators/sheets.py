@@ -46,7 +46,7 @@ def parse_sheet_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = body.withColumn("reason", reason)
     rejects = body.where(F.col("reason").isNotNull()).select("sheet", "line_no", "reason")
     data = body.where(F.col("reason").isNull())
-    pairs = F.arrays_zip(F.slice("head_cells", 2, 1_000_000).alias("ticker"), F.slice("cells", 2, 1_000_000).alias("cell"))
+    pairs = F.arrays_zip(F.slice("head_cells", F.lit(2), F.size("head_cells")).alias("ticker"), F.slice("cells", F.lit(2), F.size("cells")).alias("cell"))
     long = data.select("sheet", "line_no", "ds", F.explode(pairs).alias("p")).select(
         "sheet", "line_no", F.trim(F.col("p.ticker")).alias("ticker"), "ds", F.col("p.cell").alias("cell")
     )
@@ -74,6 +74,19 @@ def _number_text(col, pattern: str):
     return F.translate(F.call_function("format_number", col, F.lit(pattern)), ",.", ".,")
 
 
+def ticker_blocks(panel: DataFrame, max_tickers: int) -> DataFrame:
+    """Each ticker's place ``_rank`` in alphabetical order and its ``block``; only the distinct names are sorted."""
+    ranked = panel.select("ticker").distinct().withColumn("_rank", F.row_number().over(Window.orderBy("ticker")) - 1)
+    return ranked.select("ticker", F.floor(F.col("_rank") / max_tickers).cast("int").alias("block"), F.col("_rank"))
+
+
+def wide_blocks(panel: DataFrame, column: str, max_tickers: int) -> DataFrame:
+    """Rows ``(block, ds, split, tickers, prices)`` of a long panel: ``column`` of up to ``max_tickers`` tickers a day."""
+    cells = F.sort_array(F.collect_list(F.struct("_rank", "ticker", F.col(column).alias("price"))))
+    rows = panel.join(ticker_blocks(panel, max_tickers), "ticker").groupBy("block", "ds", "split").agg(cells.alias("cells"))
+    return rows.select("block", "ds", "split", F.col("cells.ticker").alias("tickers"), F.col("cells.price").alias("prices"))
+
+
 def panel_sheet_lines(prepared: DataFrame, prefix: str = "panel", max_tickers: int = 50) -> DataFrame:
     """Render a prepared panel as sheet lines ``(sheet, line_no, line)``.
 
@@ -82,11 +95,7 @@ def panel_sheet_lines(prepared: DataFrame, prefix: str = "panel", max_tickers: i
     (``z``) named ``<prefix>_<block>_<raw|scaled>.csv``. Every line of one sheet
     is built inside one group of at most ``max_tickers`` cells.
     """
-    tickers = prepared.select("ticker").distinct()
-    ranked = tickers.withColumn("_rank", F.row_number().over(Window.orderBy("ticker")) - 1).select(
-        "ticker", F.floor(F.col("_rank") / max_tickers).cast("int").alias("block"), F.col("_rank")
-    )
-    df = prepared.join(ranked, "ticker")
+    df = prepared.join(ticker_blocks(prepared, max_tickers), "ticker")
     cells = df.select(
         "block",
         "ds",

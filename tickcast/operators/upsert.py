@@ -54,6 +54,14 @@ def _committed_dirs(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
+def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
+    """Name of a stream's micro-batch that no other stream into the same table shares.
+
+    Epochs start again at 0 with a new checkpoint, so the stream's own id, which its checkpoint keeps, is part of it.
+    """
+    return f"{spark.read.schema('id string').json(f'{checkpoint}/metadata').first()[0]}-{epoch}"
+
+
 class StoredTable:
     """A keyed table stored under ``root`` that batches are merged into.
 
@@ -100,10 +108,11 @@ class StoredTable:
     def _read_parts(self, parts: dict[str, str]) -> DataFrame | None:
         by_dir: dict[str, list[str]] = {}
         for part, d in parts.items():
-            by_dir.setdefault(d, []).append(f"{d}/{self.partition}={part}")
+            by_dir.setdefault(d, []).append(part)
+        # Filters on the partition column read only its folders, however Spark spells their names.
         frames = [
-            self.spark.read.schema(self.schema).option("basePath", d).parquet(*paths).select(*self.schema.names)
-            for d, paths in by_dir.items()
+            self.spark.read.schema(self.schema).parquet(d).where(F.col(self.partition).isin(values)).select(*self.schema.names)
+            for d, values in by_dir.items()
         ]
         if not frames:
             return None

@@ -46,7 +46,7 @@ def forecast_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_forecast(stored_panel(spark, data_dir)).select("ticker", "step", "ds", "yhat")
 
 
-ADDITIVE_HORIZON = 260
+ADDITIVE_HORIZON = 260  # forecast days in the published feature table
 
 
 def additive_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _additive_forecast(prepared: DataFrame) -> DataFrame:
-    feats = additive.features(prepared, ADDITIVE_HORIZON)
+    longest = prepared.where("split = 'test'").groupBy("ticker").count().agg(F.max("count")).first()[0] or 0
+    feats = additive.features(prepared, longest)
     models = additive.fit(feats)
     future = feats.where(F.col("step") > 0).join(models, "ticker").select("ticker", "step", additive.predict().alias("yhat"))
     return _test_steps(prepared).join(future, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")

@@ -11,7 +11,7 @@ from tickcast.functions import run_stamp
 from tickcast.operators import panel as P
 from tickcast.operators.calendar import exchange_business_days as business_days
 from tickcast.operators.calendar import future_weekdays
-from tickcast.operators.sheets import panel_sheet_lines
+from tickcast.operators.sheets import panel_sheet_lines, wide_blocks
 from tickcast.operators.windows import inference_windows as cut_inference_windows
 from tickcast.operators.windows import lookback_windows as cut_lookback_windows
 from tickcast.plans.sql_common import PREPARED_PANEL
@@ -230,13 +230,14 @@ def split_rows(prepared: DataFrame, run_at: dt.datetime) -> DataFrame:
 def write_prepared_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at=RUN_TIME) -> DataFrame:
     """Write train and test, raw and scaled splits as CSV with header under ``run_id=<stamp>/split=/scale=``.
 
-    The written folders are read back and their row count checked; the rows read back are returned.
+    Earlier runs in the folder stay. The run is read back, compared with what was written, and returned.
     """
     out_dir = out_dir or work_dir(spark, "write_prepared_splits")
     rows = split_rows(prepared_panel(spark, data_dir), run_at)
-    rows.write.mode("overwrite").option("header", True).partitionBy("run_id", "split", "scale").csv(out_dir)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("run_id", "split", "scale").csv(out_dir)
     schema = "ticker string, ds date, v double, run_id string, split string, scale string"
     back = read_csv(spark, out_dir, schema).select("run_id", "split", "scale", "ticker", "ds", "v")
+    back = back.join(rows.select("run_id").distinct(), "run_id", "left_semi")  # the folder may hold earlier runs
     check_round_trip(back, rows, "prepared splits")
     return back
 
@@ -247,22 +248,13 @@ UNION ALL
 SELECT '2025_01_15__10_30', split, 'scaled', ticker, ds, z FROM prepared"""
 
 
-# Widest pivot handed to spreadsheet users; larger panels are exported as blocks of sheets.
-MAX_WIDE_COLUMNS = 1000
+def wide_price_panel(spark: SparkSession, data_dir: str, column: str = "value", max_tickers: int = 50) -> DataFrame:
+    """The prepared panel with one row per day and block of tickers, and the block's prices side by side.
 
-
-def wide_price_panel(spark: SparkSession, data_dir: str, column: str = "value") -> DataFrame:
-    """One row per day and one column per ticker of the prepared panel.
-
-    The ticker list becomes the column list, so it is checked against
-    ``MAX_WIDE_COLUMNS``; wider panels go through ``export_panel_sheets``,
-    which splits tickers into blocks.
+    ``tickers`` names the places of ``prices``; blocks hold ``max_tickers`` tickers in alphabetical order, so the
+    layout is the same for ten tickers and for a million.
     """
-    prepared = prepared_panel(spark, data_dir)
-    tickers = [r[0] for r in prepared.select("ticker").distinct().orderBy("ticker").limit(MAX_WIDE_COLUMNS + 1).collect()]
-    if len(tickers) > MAX_WIDE_COLUMNS:
-        raise ValueError(f"more than {MAX_WIDE_COLUMNS} tickers; export the panel as blocks of sheets instead")
-    return prepared.groupBy("ds", "split").pivot("ticker", tickers).agg(F.first(column)).orderBy("ds")
+    return wide_blocks(prepared_panel(spark, data_dir), column, max_tickers)
 
 
 def export_panel_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -279,6 +271,7 @@ def export_panel_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
         .sortWithinPartitions("sheet", "line_no")
         .select("sheet", "line")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sheet")
         .text(out_dir)
     )

@@ -172,6 +172,11 @@ SELECT run_label, CAST(row_number() OVER (PARTITION BY run_label ORDER BY
 FROM present"""
 
 
+def _these_runs(saved: DataFrame, written: DataFrame) -> DataFrame:
+    """Rows of saved files that belong to the runs just written; the folder may hold earlier ones."""
+    return saved.join(written.select("run_label").distinct(), "run_label", "left_semi")
+
+
 def write_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish each run's metrics (CSV with header and Parquet) and its model manifest under ``run_label=<run>/``.
 
@@ -180,10 +185,13 @@ def write_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "write_run_outputs")
     metrics = _price_metrics(spark, data_dir).select(*RUN_KEY, "mse", "rmse", "mae").persist()
     try:
-        metrics.write.mode("overwrite").option("header", True).partitionBy("run_label").csv(f"{out_dir}/metrics_csv")
+        metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("run_label").csv(f"{out_dir}/metrics_csv")
         stored = write_parquet(metrics, f"{out_dir}/metrics_parquet", partition_by=["run_label"])
         check_round_trip(
-            read_csv(spark, f"{out_dir}/metrics_csv", "ticker string, model string, mse double, rmse double, mae double, run_label string"),
+            _these_runs(
+                read_csv(spark, f"{out_dir}/metrics_csv", "ticker string, model string, mse double, rmse double, mae double, run_label string"),
+                metrics,
+            ),
             metrics,
             "metrics csv",
         )
@@ -195,6 +203,7 @@ def write_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None =
         .sortWithinPartitions("run_label", "position")
         .select("run_label", "model")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_label")
         .text(f"{out_dir}/algorithms")
     )
@@ -277,12 +286,13 @@ def detail_report_text(spark: SparkSession, data_dir: str, out_dir: str | None =
             text.repartition("run_label")
             .sortWithinPartitions("run_label", "pos")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .option("header", True)
             .option("sep", ";")
             .partitionBy("run_label")
             .csv(out_dir)
         )
-        back = read_csv(spark, out_dir, TEXT_REPORT_SCHEMA, sep=";").select(*text.columns)
+        back = _these_runs(read_csv(spark, out_dir, TEXT_REPORT_SCHEMA, sep=";"), text).select(*text.columns)
         check_round_trip(back, text, "text report")
     finally:
         text.unpersist()

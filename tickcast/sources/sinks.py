@@ -3,34 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (overwriting ``path``) and return the stored table."""
+    """Write ``df`` as Parquet and return the stored table, with the column types of ``df``.
+
+    With ``partition_by`` only the partitions that ``df`` holds are replaced; others, such as earlier runs, stay.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
-def write_csv(
-    df: DataFrame, path: str, sep: str = ",", partition_by: list[str] | None = None, header: bool = True
-) -> None:
-    """Write ``df`` as delimited text with a header line."""
-    writer = df.write.mode("overwrite").option("header", header).option("sep", sep)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.csv(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def read_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    """Read delimited text written by :func:`write_csv` with an explicit schema."""
+    """Read delimited text that has a header line, with an explicit schema."""
     return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
 
 
 def check_round_trip(written: DataFrame, expected: DataFrame, what: str) -> None:
-    """Fail when a table read back does not have the row count it was written with."""
-    n_back, n_expected = written.count(), expected.count()
-    if n_back != n_expected:
-        raise RuntimeError(f"{what}: wrote {n_expected} rows but read back {n_back}")
+    """Fail when a table read back differs from the one written: in its number of rows or in a checksum over them."""
+    state = lambda df: tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*expected.columns))).first())
+    back, sent = state(written), state(expected)
+    if back != sent:
+        raise RuntimeError(f"{what}: wrote {sent[0]} rows but read back {back[0]}, or their values differ")

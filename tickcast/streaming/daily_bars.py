@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickcast.functions import folded_ticker, is_weekday, nan_to_null
-from tickcast.operators.upsert import StoredTable
+from tickcast.operators.upsert import StoredTable, batch_name
 from tickcast.sources.tables import QUOTES_SCHEMA
 
 STREAM_BAR_SCHEMA = T.StructType(
@@ -66,13 +66,16 @@ def run_daily_bar_stream(spark: SparkSession, source_dir: str, out_dir: str, fil
     table = stream_bar_table(spark, f"{out_dir}/bars")
     stream = spark.readStream.schema(QUOTES_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
+    checkpoint = f"{out_dir}/checkpoint"
+
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(f"epoch-{epoch}", batch)
+        if not table.merge(batch_name(spark, checkpoint, epoch), batch):
+            batch.write.format("noop").mode("overwrite").save()  # the stream's own state must still see the batch
 
     query = (
         bar_updates(stream.select("quote_id", "ticker", "trade_date", "close", "adj_close", "revision", "published_at"))
         .writeStream.outputMode("update")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()

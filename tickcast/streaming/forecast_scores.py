@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tickcast.operators import metrics as m
 from tickcast.operators.forecasts import counted_pairs, priced_bars, with_actuals
-from tickcast.operators.upsert import StoredTable
+from tickcast.operators.upsert import StoredTable, batch_name
 from tickcast.plans.deliveries import forecast_batch_rows, forecast_table
 from tickcast.sources.sinks import write_parquet
 from tickcast.sources.tables import FORECASTS_SCHEMA
@@ -64,18 +64,22 @@ def run_forecast_score_stream(
     metrics = metric_table(spark, f"{out_dir}/metrics")
     stream = spark.readStream.schema(FORECASTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
 
+    checkpoint = f"{out_dir}/checkpoint"
+
     def merge(batch: DataFrame, epoch: int) -> None:
         rows = forecast_batch_rows(batch).persist()
         try:
-            subs_table.merge(f"epoch-{epoch}", rows)
+            name = batch_name(spark, checkpoint, epoch)
+            subs_table.merge(name, rows)
             groups = rows.select(*GROUP).distinct()
             runs = [r[0] for r in groups.select("run_label").distinct().collect()]
-            metrics.merge(f"epoch-{epoch}", group_metrics(subs_table.read(runs), bars, groups, epoch))
+            as_of = max((r[0] for r in metrics.log()), default=-1) + 1
+            metrics.merge(name, group_metrics(subs_table.read(runs), bars, groups, as_of))
         finally:
             rows.unpersist()
 
     query = (
-        stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+        stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
         .start()
