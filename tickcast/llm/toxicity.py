@@ -19,7 +19,7 @@ BUCKETS = 1 << 18
 BEGINNINGS = (4, 6)  # bytes
 FACTORS = 4
 
-# Labelled documents of either class that the model is trained on, chosen by a hash of their text.
+# Labelled documents of either class that the model is trained on, chosen by a hash of their id.
 SAMPLE_PER_CLASS = 5_000
 
 
@@ -101,9 +101,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
 
     The sample is bounded by ``per_class`` documents of either class; the bias then makes up for their true shares.
     """
-    known = docs.select("doc_id", "text").join(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), "doc_id")
-    known = known.where(F.length("text") > 0)
-    totals = dict(labels.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect())
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    totals = dict(known.groupBy("toxic").count().collect())
     if not totals:
         return None
     shares = F.create_map(*[F.lit(x) for k, n in totals.items() for x in (k, min(1.0, per_class / n))])
@@ -116,8 +115,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
             found += np.split(numbers.astype(np.int32), np.searchsorted(text_of, np.arange(1, len(offsets) - 1)))
         return pa.array(found, pa.list_(pa.int32()))
 
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    sample = known.where(draw < shares[F.col("toxic")] * 1_000_000).limit(4 * per_class)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    chosen = known.where(draw < shares[F.col("toxic")] * 1_000_000).limit(4 * per_class)
+    # So few ids go to the texts, and no text moves.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where(F.length("text") > 0)
     sample = sample.select(buckets("text").alias("terms"), "toxic").toArrow()
     if not len(sample):
         return None
