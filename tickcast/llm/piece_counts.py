@@ -2,80 +2,118 @@
 
 A sentencepiece BPE vocabulary whose pieces never hold a space after another character cannot merge across the
 border between a word and the space that follows it. A text therefore falls apart into pre-tokens, each a run of
-spaces with the word behind it, whose piece counts add up to the count of the text. A task counts the pieces of
-each distinct pre-token once, keeps them in a bounded table, joins that table to the pre-token frequencies of every
-document and sums; no document is ever turned into ids.
+spaces with the word behind it, whose piece counts add up to the count of the text.
+
+The corpus is read twice. The first pass gathers the distinct pre-tokens of all documents and counts the pieces of
+each once. The second takes the pre-token frequencies of every document, joins them to those counts and sums; no
+document is ever turned into ids. The most frequent pre-tokens, a table of bounded size, go to every task, so the
+pairs that remain for the shuffled join are those of rare words, and none of its keys is hot.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickcast.llm.stored import stored
 from tickcast.llm.tokenizer_files import tokenizer_file
 
-# Pre-tokens whose counts one task keeps; when more turn up, the table starts afresh.
-TABLE_SIZE = 400_000
+FREQUENT = 200_000
+LONGEST_KEY = 40
+CHARS_AT_ONCE = 16_000_000
 
 _PRE_TOKEN = re.compile(" *[^ ]+| +")
 
 
-class PieceCounter:
-    """Counts sentencepiece tokens of texts through a table of pre-token piece counts."""
+def pre_tokens(text: str) -> list[str]:
+    """The text's pre-tokens, each without its first space; the model puts a space before a text, so do we."""
+    if "  " in text or text[:1] == " " or text[-1:] == " ":
+        return [t[1:] for t in _PRE_TOKEN.findall(f" {text}")]
+    return text.split(" ") if text else []
 
-    def __init__(self, model_file: str, table_size: int = TABLE_SIZE):
-        import sentencepiece
 
-        self.model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(re.search("[^▁]▁", p) for p in pieces):
-            raise ValueError(f"{model_file}: pieces run across word borders, so pre-tokens cannot be counted alone")
-        self.table_size = table_size
-        self.pieces = {"": 1}  # a single space at the end of a text
+def key_of(pre_token: str) -> str:
+    """The pre-token itself or, where it is long, its digest, which is longer than any short pre-token."""
+    return pre_token if len(pre_token) <= LONGEST_KEY else hashlib.sha256(pre_token.encode()).hexdigest()
 
-    def pre_tokens(self, text: str) -> list[str]:
-        """The text's pre-tokens, each without its first space; the model puts a space before a text, so do we."""
-        if "  " in text or text[:1] == " " or text[-1:] == " ":
-            return [t[1:] for t in _PRE_TOKEN.findall(f" {text}")]
-        return text.split(" ") if text else []
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Tokens of each text; memory is bounded by the table and by the distinct pre-tokens of ``texts``."""
-        frequencies = [Counter(self.pre_tokens(t)) for t in texts]
-        if len(self.pieces) > self.table_size:
-            self.pieces = {"": 1}
-        new = list(set().union(*frequencies) - self.pieces.keys())
-        self.pieces.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
-        pieces = self.pieces
-        return [sum([n * pieces[t] for t, n in f.items()]) for f in frequencies]
+@functools.cache
+def piece_model(model_file: str):
+    """The sentencepiece model, loaded once for each Python worker."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    if any(re.search("[^▁]▁", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+        raise ValueError(f"{model_file}: pieces run across word borders, so pre-tokens cannot be counted alone")
+    return model
+
+
+def pre_token_pieces(texts: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Columns ``key``, ``n`` (occurrences) and ``pieces`` for every distinct pre-token of the one column of ``texts``."""
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, chars = Counter(), 0
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py() or ""
+                seen.update(pre_tokens(text))
+                chars += len(text)
+                if chars > CHARS_AT_ONCE:
+                    yield pa.record_batch([list(map(key_of, seen)), list(seen), list(seen.values())], ["key", "pre_token", "n"])
+                    seen, chars = Counter(), 0
+        if seen:
+            yield pa.record_batch([list(map(key_of, seen)), list(seen), list(seen.values())], ["key", "pre_token", "n"])
 
+    @F.arrow_udf("bigint")
+    def pieces(words: pa.Array) -> pa.Array:
+        model = piece_model(model_file or tokenizer_file("piece_bpe_32k.model"))
+        # The empty pre-token is a single space at the end of a text.
+        return pa.array([len(model.encode(w)) if w else 1 for w in words.to_pylist()], pa.int64())
 
-@functools.cache
-def piece_counter(model_file: str) -> PieceCounter:
-    """One counter for each Python worker, so that its table serves all tasks that the worker runs."""
-    return PieceCounter(model_file)
+    found = texts.mapInArrow(occurrences, "key string, pre_token string, n bigint")
+    return found.groupBy("key", "pre_token").agg(F.sum("n").alias("n")).select("key", "n", pieces("pre_token").alias("pieces"))
 
 
-def token_counts(text: Column, model_file: str | None = None, batch: int = 500) -> Column:
-    """Number of tokens (long) of each text, without begin, end or other added tokens.
+def with_token_counts(
+    docs: DataFrame, into: str = "n_tokens", model_file: str | None = None, frequent: int = FREQUENT
+) -> DataFrame:
+    """The rows of ``docs`` without their ``text``, with its number of tokens (long) in the column ``into``.
 
-    Null and empty texts count zero. Every row is judged by its text alone, so repeated rows get equal counts.
-    ``model_file`` is a sentencepiece BPE model; by default the 32k model in TOKENIZER_DIR.
+    Begin, end and other added tokens are not counted. Null and empty texts count zero; repeated rows stay, with equal
+    counts. ``docs`` needs a column beside ``text``. ``model_file`` is a sentencepiece BPE model; by default the 32k
+    model in TOKENIZER_DIR. ``frequent`` is the number of pre-tokens whose counts every task gets.
     """
-
-    @F.arrow_udf("bigint")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = piece_counter(model_file or tokenizer_file("piece_bpe_32k.model"))
-        for texts in batches:
-            counts = []
-            for at in range(0, len(texts), batch):
-                counts += counter.count([t or "" for t in texts.slice(at, batch).to_pylist()])
-            yield pa.array(counts, pa.int64())
-
-    return count(text)
+    pieces = stored(pre_token_pieces(docs.select("text"), model_file), "pre-tokens")
+    top = pieces.orderBy(F.desc("n"), "key").limit(frequent).select("key", "pieces")
+    common = dict(map(tuple, top.collect()))  # at most ``frequent`` keys of bounded length
+
+    @F.arrow_udf("known bigint, rest map<string, bigint>")
+    def look_up(texts: pa.Array) -> pa.Array:
+        known, rest = [], []
+        for text in texts:
+            total, rare = 0, {}
+            for pre_token, n in Counter(pre_tokens(text.as_py() or "")).items():
+                key = key_of(pre_token)
+                if key in common:
+                    total += n * common[key]
+                else:
+                    rare[key] = n
+            known.append(total)
+            rest.append(list(rare.items()))
+        rest = pa.array(rest, pa.map_(pa.string(), pa.int64()))
+        return pa.StructArray.from_arrays([pa.array(known, pa.int64()), rest], ["known", "rest"])
+
+    row = F.struct(*[F.col(c) for c in docs.columns if c not in ("text", into)]).alias("doc")
+    looked_up = docs.select(row, look_up("text").alias("found"))
+    looked_up = stored(looked_up.select(F.monotonically_increasing_id().alias("row"), "doc", "found.*"), "token-counts")
+    rare = looked_up.select("row", F.explode("rest").alias("key", "n_here")).join(pieces, "key")
+    rare = rare.groupBy("row").agg(F.sum(F.col("n_here") * F.col("pieces")).alias("others"))
+    total = F.col("known") + F.coalesce("others", F.lit(0))
+    return looked_up.drop("rest").join(rare, "row", "left").select("doc.*", total.alias(into))

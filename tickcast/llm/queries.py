@@ -12,7 +12,7 @@ from tickcast.llm.bpe_trie import bpe_digests
 from tickcast.llm.decontamination import is_contaminated, n_hit, with_benchmark_hits
 from tickcast.llm.embedding_forest import near_duplicate_vectors
 from tickcast.llm.language_id import fit_languages, language
-from tickcast.llm.piece_counts import token_counts
+from tickcast.llm.piece_counts import with_token_counts
 from tickcast.llm.quality import with_quality
 from tickcast.llm.repeated_passages import without_repeats
 from tickcast.llm.secret_scan import find_secrets
@@ -51,9 +51,8 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the context length."""
-    counted = read(spark, data_dir, "documents").select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"), token_counts(F.col("text")).alias("n_tokens")
-    )
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes")
+    counted = with_token_counts(read(spark, data_dir, "documents").select("doc_id", "text", n_bytes))
     return counted.withColumn("over_limit", F.col("n_tokens") > MOST_TOKENS)
 
 
