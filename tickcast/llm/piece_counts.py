@@ -81,6 +81,18 @@ def pre_token_pieces(texts: DataFrame, model_file: str | None = None) -> DataFra
     return found.groupBy("key", "pre_token").agg(F.sum("n").alias("n")).select("key", "n", pieces("pre_token").alias("pieces"))
 
 
+def most_frequent(pieces: DataFrame, at_most: int) -> DataFrame:
+    """Pre-tokens above the lowest power of two that no more than ``at_most`` of them reach."""
+    sizes = pieces.groupBy(F.length(F.bin("n")).alias("digits")).count().orderBy(F.desc("digits")).collect()
+    threshold = 1 << 63
+    for size in sizes:
+        at_most -= size["count"]
+        if at_most < 0:
+            break
+        threshold = 1 << size["digits"] - 1
+    return pieces.where(F.col("n") >= threshold) if threshold < 1 << 63 else pieces.limit(0)
+
+
 def with_token_counts(
     docs: DataFrame, into: str = "n_tokens", model_file: str | None = None, frequent: int = FREQUENT
 ) -> DataFrame:
@@ -88,11 +100,10 @@ def with_token_counts(
 
     Begin, end and other added tokens are not counted. Null and empty texts count zero; repeated rows stay, with equal
     counts. ``docs`` needs a column beside ``text``. ``model_file`` is a sentencepiece BPE model; by default the 32k
-    model in TOKENIZER_DIR. ``frequent`` is the number of pre-tokens whose counts every task gets.
+    model in TOKENIZER_DIR. ``frequent`` bounds the number of pre-tokens whose counts every task gets.
     """
     pieces = stored(pre_token_pieces(docs.select("text"), model_file), "pre-tokens")
-    top = pieces.orderBy(F.desc("n"), "key").limit(frequent).select("key", "pieces")
-    common = dict(map(tuple, top.collect()))  # at most ``frequent`` keys of bounded length
+    common = dict(map(tuple, most_frequent(pieces, frequent).select("key", "pieces").collect()))
 
     @F.arrow_udf("known bigint, rest map<string, bigint>")
     def look_up(texts: pa.Array) -> pa.Array:
