@@ -5,11 +5,11 @@ import os
 import pytest
 
 from oracle import assert_same
-from tickcast.plans import actions, deliveries, feed, panel, scoring, sheets
+from tickcast.plans import actions, deliveries, evaluation, feed, panel, scoring, sheets
 
 JOBS = [
     (module, name)
-    for module in (feed, panel, scoring, actions, sheets, deliveries)
+    for module in (feed, panel, scoring, actions, sheets, deliveries, evaluation)
     for name in dir(module)
     if name.endswith("_SQL") and callable(getattr(module, name[: -len("_SQL")].lower(), None))
 ]

@@ -140,13 +140,19 @@ def prepare_panel(
     end=PANEL_END,
     train_end=TRAIN_END,
     strict: bool = True,
+    tickers: list[str] | None = None,
 ) -> DataFrame:
     """Aligned, filled, split, indexed and scaled panel: ``ticker, ds, value, z, split, t``.
 
+    With ``tickers`` the panel, its calendar included, is built from those alone.
+
     ``strict`` fails the job on a ticker without any value and audits that no
     value is left null in either split.
     """
-    panel = align_to_weekdays(price_panel(quotes, field, start, end))
+    prices = price_panel(quotes, field, start, end)
+    if tickers is not None:
+        prices = prices.where(F.col("ticker").isin(tickers))
+    panel = align_to_weekdays(prices)
     if strict:
         panel = require_values(panel)
     df = split_and_index(fill_gaps(panel), train_end)

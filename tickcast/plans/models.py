@@ -8,14 +8,22 @@ paired with the test rows by position, as in the holdout backtest.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickcast.functions import MODEL_ORDER, minmax_inverse, point_accuracy
 from tickcast.models import additive, lstm, trees
 from tickcast.operators import metrics as m
+from tickcast.operators.panel import prepare_panel
+from tickcast.operators.reports import MODEL_COLUMNS
 from tickcast.plans.autoregressive import ORDER, holdout_forecast
-from tickcast.plans.panel import prepared_panel, stored_panel
+from tickcast.plans.panel import prepare_panel_exchange_calendar, prepared_panel, stored_panel
 from tickcast.plans.sql_common import PREPARED_PANEL
+from tickcast.session import cut_lineage, work_dir
+from tickcast.sources import read_quotes
 
 
 def _train(prepared: DataFrame) -> DataFrame:
@@ -94,11 +102,16 @@ def fit_additive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _additive_forecast(prepared: DataFrame) -> DataFrame:
-    longest = prepared.where("split = 'test'").groupBy("ticker").count().agg(F.max("count")).first()[0] or 0
-    feats = additive.features(prepared, longest)
+    """The model needs two training days, so shorter series get no forecast."""
+    is_test = F.col("split") == "test"
+    spans = prepared.groupBy("ticker").agg(
+        F.datediff(F.max(F.when(is_test, F.col("ds"))), F.max(F.when(~is_test, F.col("ds")))).alias("days"), F.count_if(~is_test).alias("n")
+    ).where("n >= 2")
+    days = spans.agg(F.max("days")).first()[0] or 0
+    feats = additive.features(prepared.join(spans, "ticker", "left_semi"), days // 7 * 5 + min(days % 7, 5))
     models = additive.fit(feats)
-    future = feats.where(F.col("step") > 0).join(models, "ticker").select("ticker", "step", additive.predict().alias("yhat"))
-    return _test_steps(prepared).join(future, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")
+    future = feats.where(F.col("step") > 0).join(models, "ticker").select("ticker", "ds", additive.predict().alias("yhat"))
+    return _test_steps(prepared).join(future, ["ticker", "ds"]).select("ticker", "step", "ds", "z", "yhat")
 
 
 def forecast_additive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,27 +145,102 @@ def lstm_train_tail_backtest(spark: SparkSession, data_dir: str, epochs: int = l
     return m.error_metrics(pairs, ["ticker"], F.col("z") - F.col("yhat")).select("ticker", "n", "mse", "rmse", "mae")
 
 
+def holdout_forecasts(prepared: DataFrame, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """Test rows with the forecasts of all four models: ``ticker, ds, model, z, yhat``, stored once.
+
+    ``prepared`` should be a stored panel, since every model reads it. Series without training or test rows, and
+    models that cannot be fitted, add no rows or rows with a null forecast.
+    """
+    lengths = prepared.groupBy("ticker").agg(F.count_if(F.expr("split = 'train'")).alias("n_train"), F.count_if(F.expr("split = 'test'")).alias("n_test"))
+    usable = prepared.join(lengths.where("n_train > 0 and n_test > 0"), "ticker", "left_semi")
+    branches = {
+        "ARIMA": holdout_forecast(usable, ORDER),
+        "XGBoost": _tree_forecast(usable),
+        "Prophet": _additive_forecast(usable),
+        "LSTM": _lstm_forecast(usable, "recursive", epochs),
+    }
+    named = [df.select("ticker", "ds", F.lit(name).alias("model"), "z", "yhat") for name, df in branches.items()]
+    return cut_lineage(reduce(DataFrame.union, named))
+
+
+def score_holdout(prepared: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Errors per ticker of the panel and model over its ``n`` test rows; null where a model gave no forecast."""
+    scored = m.error_metrics(forecasts.where(F.col("yhat").isNotNull()), ["ticker", "model"], F.col("z") - F.col("yhat"))
+    lengths = prepared.groupBy("ticker").agg(F.count_if(F.expr("split = 'test'")).alias("n"))
+    every = lengths.withColumn("model", F.explode(F.array(*map(F.lit, MODEL_ORDER))))
+    return every.join(scored.drop("n"), ["ticker", "model"], "left").select("ticker", "model", "n", "mse", "rmse", "mae")
+
+
 def compare_models(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS, fit_on: str = "all") -> DataFrame:
     """One holdout backtest of the four models on every ticker: MSE, RMSE and MAE per ticker and model.
 
-    The panel is computed once and reused by the four model branches; the
-    forecasts are unioned and scored by a single aggregate. ``fit_on='all'``
-    scales each ticker on all of its rows, as the original study did, so its
-    errors are in the study's units; ``'train'`` scales on training rows only.
+    ``fit_on='all'`` scales each ticker on all of its rows, as the original study did, so its errors are in the
+    study's units; ``'train'`` scales on training rows only.
     """
     prepared = stored_panel(spark, data_dir, fit_on)
-    branches = [
-        ("ARIMA", holdout_forecast(prepared, ORDER).select("ticker", "step", "z", "yhat")),
-        ("XGBoost", _tree_forecast(prepared).select("ticker", "step", "z", "yhat")),
-        ("Prophet", _additive_forecast(prepared).select("ticker", "step", "z", "yhat")),
-        ("LSTM", _lstm_forecast(prepared, "recursive", epochs).select("ticker", "step", "z", "yhat")),
-    ]
-    union = None
-    for name, df in branches:
-        df = df.withColumn("model", F.lit(name))
-        union = df if union is None else union.unionByName(df)
-    scored = m.error_metrics(union, ["ticker", "model"], F.col("z") - F.col("yhat"))
-    return scored.select("ticker", "model", "n", "mse", "rmse", "mae")
+    return score_holdout(prepared, holdout_forecasts(prepared, epochs))
+
+
+def exchange_calendar_backtest(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """The four-model backtest on each ticker's own exchange trading days, so holidays are neither filled nor scored."""
+    prepared = cut_lineage(prepare_panel_exchange_calendar(spark, data_dir))
+    return score_holdout(prepared, holdout_forecasts(prepared, epochs))
+
+
+WATCHLIST = ["QVX", "XRAQL", "EHRUU", "LWHZD", "SLYDN"]
+
+
+def watchlist_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: list[str] = WATCHLIST,
+    start: dt.date = dt.date(2014, 1, 1),
+    end: dt.date = dt.date(2019, 1, 1),
+    train_end: dt.date = dt.date(2017, 12, 31),
+    epochs: int = lstm.EPOCHS,
+) -> DataFrame:
+    """The four-model backtest of chosen tickers over days in ``[start, end)``, trained through ``train_end``.
+
+    Calendar, filling and scaling know no other ticker or day. A ticker without any price keeps its rows, with
+    ``n`` 0 and null errors.
+    """
+    panel = prepare_panel(read_quotes(spark, data_dir), start=start, end=end, train_end=train_end, strict=False, tickers=tickers)
+    prepared = cut_lineage(panel.where(F.col("value").isNotNull()))
+    asked = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    asked = asked.withColumn("model", F.explode(F.array(*map(F.lit, MODEL_ORDER))))
+    scored = asked.join(score_holdout(prepared, holdout_forecasts(prepared, epochs)), ["ticker", "model"], "left")
+    return scored.fillna(0, ["n"])
+
+
+def run_forecast_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: dt.datetime | None = None, epochs: int = lstm.EPOCHS
+) -> DataFrame:
+    """Prepare prices, fit and score four models per ticker, and report their test-year forecasts in price units.
+
+    Everything lies in one new folder ``<out_dir>/<yyyy_MM_dd__HH_mm_ss>``: ``splits`` (raw and scaled values),
+    ``metrics``, ``algorithms`` (model names in run order) and ``report``, which is returned. A missing value in
+    either split fails the job before anything is written.
+    """
+    run = f"{out_dir or work_dir(spark, 'forecast_study')}/{(run_at or dt.datetime.now()):%Y_%m_%d__%H_%M_%S}"
+    prepared = stored_panel(spark, data_dir)
+    forecasts = holdout_forecasts(prepared, epochs)
+    prepared.write.partitionBy("split").parquet(f"{run}/splits")
+    score_holdout(prepared, forecasts).write.parquet(f"{run}/metrics")
+    spark.createDataFrame([(name,) for name in MODEL_ORDER], "model string").coalesce(1).write.text(f"{run}/algorithms")
+    report = price_report(prepared, forecasts)
+    report.write.parquet(f"{run}/report")
+    return spark.read.schema(report.schema).parquet(f"{run}/report")
+
+
+def price_report(prepared: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per ticker and test day: the actual price, each model's forecast as a price and its point accuracy."""
+    ranges = prepared.groupBy("ticker").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    wide = forecasts.groupBy("ticker", "ds").agg(*m.model_columns(forecasts, "yhat"))
+    days = prepared.where(F.col("split") == "test").select("ticker", "ds", F.col("value").alias("actual"))
+    prices = days.join(wide, ["ticker", "ds"], "left").join(ranges, "ticker").select(
+        "ticker", "ds", "actual", *[minmax_inverse(F.col(c), F.col("lo"), F.col("hi")).alias(c) for c in MODEL_COLUMNS]
+    )
+    return prices.select("*", *[point_accuracy(F.col("actual"), F.col(c)).alias(f"acc_{c}") for c in MODEL_COLUMNS])
 
 
 def compare_models_train_fit(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
