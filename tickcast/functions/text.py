@@ -22,7 +22,7 @@ def _nfkc_fold(s: pd.Series) -> pd.Series:
         out = unicodedata.normalize("NFKC", v).strip().upper()
         return out or None
 
-    return s.map(fold)
+    return s.map({v: fold(v) for v in s.unique()})
 
 
 def fold_ticker(df: DataFrame, column: str = "ticker") -> DataFrame:
@@ -39,10 +39,10 @@ def fold_ticker(df: DataFrame, column: str = "ticker") -> DataFrame:
 
 
 def folded_ticker(col: Column) -> Column:
-    """The folded form of a ticker column, row by row in Arrow batches.
+    """The folded form of a ticker column; each distinct spelling of an Arrow batch is folded once.
 
     For streams, where the distinct-spelling join of :func:`fold_ticker` is not
-    available.
+    available, and for tables already reduced to few rows.
     """
     return _nfkc_fold(col)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickcast.functions import minmax_scale, positive_or_null
 from tickcast.operators.calendar import distinct_holidays, weekday_grid, weekdays_between
 from tickcast.operators.quotes import daily_bars
+from tickcast.session import cut_lineage
 
 PANEL_START = dt.date(2010, 1, 1)
 PANEL_END = dt.date(2019, 12, 31)  # exclusive, like the download it replaces
@@ -43,8 +44,10 @@ def price_panel(quotes: DataFrame, field: str = "adj_close", start=PANEL_START,
 def align_to_weekdays(panel: DataFrame) -> DataFrame:
     """Give every ticker every weekday between the panel's first and last day; missing days get null.
 
-    The two calendar bounds are the only values brought to the driver.
+    The panel is stored once, since its bounds, tickers and values are all needed. The two calendar bounds are the
+    only values brought to the driver.
     """
+    panel = cut_lineage(panel)
     lo, hi = panel.agg(F.min("ds"), F.max("ds")).first()
     if lo is None:
         return panel.select("ticker", "ds", "value", F.lit(False).alias("observed"))
@@ -231,7 +234,7 @@ def exchange_calendar_panel(
     holidays are neither filled nor scored. Gaps take the last earlier value.
     Scaling is fitted on training rows.
     """
-    panel = price_panel(quotes, field, start, end)
+    panel = cut_lineage(price_panel(quotes, field, start, end))
     listed = listings.select("ticker", "exchange").where(F.col("ticker").isNotNull()).dropDuplicates(["ticker"])
     spans = (
         panel.where(F.col("value").isNotNull())

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions import fold_ticker, is_weekday, nan_to_null
+from tickcast.functions import fold_ticker, folded_ticker, is_weekday, nan_to_null
 
 # Ordering of competing messages for one bar: the greatest wins.
 MESSAGE_ORDER = ["published_at", "revision", "quote_id"]
@@ -53,29 +53,27 @@ def valid_quotes(quotes: DataFrame, columns: list[str] | None = None) -> DataFra
     return validate_quotes(quotes).where(F.col("invalid_reason").isNull()).drop("invalid_reason")
 
 
-def winning_quotes(valid: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per ``(ticker, trade_date)`` holding the winning message's ``columns``.
-
-    Prices in ``columns`` have NaN turned into null.
-    """
-    payload = [c for c in columns if c not in ("ticker", "trade_date", *MESSAGE_ORDER)]
-    best = F.max(F.struct(*[F.col(c) for c in MESSAGE_ORDER + payload])).alias("w")
-    out = valid.groupBy("ticker", "trade_date").agg(best)
-    cols = [F.col("ticker"), F.col("trade_date")]
-    for c in MESSAGE_ORDER + payload:
-        v = F.col(f"w.{c}")
-        cols.append((nan_to_null(v) if c in PRICE_COLUMNS else v).alias(c))
-    return out.select(*cols)
+def _bars(winners: DataFrame, columns: list[str]) -> DataFrame:
+    """Unpack the winning messages ``w``, with NaN prices as null."""
+    values = [(nan_to_null(F.col(f"w.{c}")) if c in PRICE_COLUMNS else F.col(f"w.{c}")).alias(c) for c in columns]
+    return winners.select("ticker", "trade_date", *values)
 
 
 def daily_bars(quotes: DataFrame, columns: list[str], start=None, end=None) -> DataFrame:
-    """Winning valid message per ticker and weekday, optionally for days in ``[start, end)``."""
-    valid = valid_quotes(quotes, columns)
+    """Winning valid message per ticker and weekday, optionally for days in ``[start, end)``.
+
+    The feed is read once: winners are picked per raw spelling and day first, and only those few rows are folded and
+    compared again, since the best of the spellings' winners is the best message of the ticker.
+    """
+    raw = quotes.where(is_weekday(F.col("trade_date")))
     if start is not None:
-        valid = valid.where(F.col("trade_date") >= F.lit(start))
+        raw = raw.where(F.col("trade_date") >= F.lit(start))
     if end is not None:
-        valid = valid.where(F.col("trade_date") < F.lit(end))
-    return winning_quotes(valid, columns)
+        raw = raw.where(F.col("trade_date") < F.lit(end))
+    fields = list(dict.fromkeys([*MESSAGE_ORDER, *[c for c in columns if c not in ("ticker", "trade_date")]]))
+    by_spelling = raw.groupBy("ticker", "trade_date").agg(F.max(F.struct(*fields)).alias("w"))
+    folded = by_spelling.withColumn("ticker", folded_ticker(F.col("ticker"))).where(F.col("ticker").isNotNull())
+    return _bars(folded.groupBy("ticker", "trade_date").agg(F.max("w").alias("w")), fields)
 
 
 def distinct_messages(quotes: DataFrame) -> DataFrame:
