@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tickcast.functions import MODEL_ORDER
 from tickcast.operators.sheets import parse_sheet_lines, wide_blocks
 from tickcast.operators.upsert import StoredTable
-from tickcast.plans import panel
+from tickcast.plans import panel, scoring
 from tickcast.sources.tables import QUOTES_SCHEMA
 from tickcast.sources.sinks import write_parquet
 from tickcast.streaming import daily_bars
@@ -36,6 +37,33 @@ def test_merged_rows_of_a_label_with_a_colon_read_back(spark, tmp_path):
     assert [tuple(r) for r in table.read(["10:30"]).collect()] == [("10:30", 1, 2)]
 
 
+def test_merges_that_overlap_keep_the_rows_of_both(spark, tmp_path, monkeypatch):
+    schema = spark.createDataFrame([], "part string, id long, at long").schema
+    first, second = (StoredTable(spark, str(tmp_path / "table"), schema, ["id"], ["at"], "part") for _ in range(2))
+    spread = StoredTable._spread
+
+    def overtaken(self, *args):
+        monkeypatch.setattr(StoredTable, "_spread", spread)
+        second.merge("b", spark.createDataFrame([("x", 2, 1)], schema))
+        return spread(self, *args)
+
+    monkeypatch.setattr(StoredTable, "_spread", overtaken)
+    assert first.merge("a", spark.createDataFrame([("x", 1, 1)], schema))
+    assert sorted(map(tuple, first.read().collect())) == [("x", 1, 1), ("x", 2, 1)]
+    assert [r[:2] for r in sorted(first.log())] == [(0, "b"), (1, "a")]
+
+
+def test_a_run_has_one_folder_with_its_metrics_and_model_names(spark, sf0001, tmp_path):
+    written = scoring.write_run_outputs(spark, sf0001, str(tmp_path))
+    runs = {r["run_label"] for r in written.select("run_label").distinct().collect()}
+    assert runs and {p.name for p in tmp_path.iterdir() if p.is_dir()} >= {f"run_label={r}" for r in runs}
+    for run in runs:
+        folder = tmp_path / f"run_label={run}"
+        assert {p.name for p in folder.iterdir()} == {"output=metrics_csv", "output=metrics_parquet", "output=algorithms"}
+        names = "".join(p.read_text() for p in (folder / "output=algorithms").glob("part-*")).split()
+        assert names and names == [m for m in MODEL_ORDER if m in names]
+
+
 def test_wide_blocks_hold_every_value_of_a_large_panel(spark):
     rows = spark.range(1200).select(
         F.format_string("T%04d", "id").alias("ticker"), F.lit("train").alias("split"), F.col("id").cast("double").alias("value"),

@@ -3,15 +3,17 @@
 A stored table lives under one root folder::
 
     <root>/data/<write-id>/<part>=<value>/*.parquet   immutable files of one merge
-    <root>/_log/<seq>-<write-id>/                      commit record of one merged batch
+    <root>/_log/<seq>/                                 commit record of one merged batch
 
 Merging a batch rewrites only the partitions the batch touches: their current
 rows and the batch rows are reduced to one winner per key (the greatest
 ``order`` struct, so a stored row is replaced only by a row that wins against
 it), written to a new data folder, and then a commit record names the batch
 and, for each touched partition, the new folder. The commit record is written
-last and counts only once its ``_SUCCESS`` marker exists, so a merge stopped
-half-way leaves the table as it was and is simply redone after a restart.
+last, to a pending folder that is then renamed to the next free number, so a
+merge stopped half-way leaves the table as it was and is simply redone after a
+restart. The rename fails where another writer took the number first; the merge
+is then redone on top of that writer's rows.
 Batches whose id is already in the log are skipped, so re-applying a batch
 changes nothing. Since the winner of a key does not depend on the order in
 which rows arrive, batches can be merged in any order and size.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,6 +57,21 @@ def _committed_dirs(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
+def _take_name(spark: SparkSession, folder: str, name: str) -> bool:
+    """Rename ``folder`` to ``name`` unless that exists, in one step of the file system; False if it does."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(folder), hadoop.Path(name)
+    keep = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files = hadoop.FileContext.getFileContext(source.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        files.rename(source, target, keep)
+    except Py4JJavaError:
+        if files.util().exists(target):
+            return False
+        raise
+    return True
+
+
 def batch_name(spark: SparkSession, checkpoint: str, epoch: int) -> str:
     """Name of a stream's micro-batch that no other stream into the same table shares.
 
@@ -151,24 +169,33 @@ class StoredTable:
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge ``rows`` as batch ``batch_id``; returns False when the batch was merged before."""
-        log = self.log()
-        if batch_id in self.merged_batches(log):
+        if batch_id in self.merged_batches():
             return False
         rows = self._winners(rows.select(*self.schema.names)).persist()
         try:
             touched = [r[0] for r in rows.select(self.partition).distinct().collect()]
-            if touched:
-                current = self._read_parts(self._current_parts(log, touched))
-                combined = rows if current is None else current.unionByName(rows)
-                write_id = uuid.uuid4().hex
-                data_dir = f"{self.root}/data/{write_id}"
-                self._spread(self._winners(combined), len(touched)).write.partitionBy(self.partition).parquet(data_dir)
-            else:
-                write_id, data_dir = uuid.uuid4().hex, ""
-            seq = max((r[0] for r in log), default=-1) + 1
-            record = [(seq, batch_id, part, data_dir) for part in touched] or [(seq, batch_id, None, None)]
-            self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.json(f"{self.root}/_log/{seq:010d}-{write_id}")
-            self._records[f"{seq:010d}-{write_id}"] = record
+            while batch_id not in self.merged_batches(log := self.log()):
+                if self._commit(batch_id, rows, touched, log):
+                    return True
+            return False
         finally:
             rows.unpersist()
+
+    def _commit(self, batch_id: str, rows: DataFrame, touched: list[str], log: list[tuple]) -> bool:
+        """Write the touched partitions as ``log`` knows them with ``rows``; False if another writer committed since."""
+        write_id = uuid.uuid4().hex
+        data_dir = f"{self.root}/data/{write_id}"
+        if touched:
+            current = self._read_parts(self._current_parts(log, touched))
+            combined = rows if current is None else current.unionByName(rows)
+            self._spread(self._winners(combined), len(touched)).write.partitionBy(self.partition).parquet(data_dir)
+        seq = max((r[0] for r in log), default=-1) + 1
+        record = [(seq, batch_id, part, data_dir) for part in touched] or [(seq, batch_id, None, None)]
+        pending, name = f"{self.root}/_pending/{write_id}", f"{seq:010d}"
+        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.json(pending)
+        fs, log_dir = _fs(self.spark, f"{self.root}/_log")
+        fs.mkdirs(log_dir)
+        if not _take_name(self.spark, pending, f"{self.root}/_log/{name}"):
+            return False
+        self._records[name] = record
         return True

@@ -10,8 +10,8 @@ from tickcast.operators import forecasts as fc
 from tickcast.operators import metrics as m
 from tickcast.operators import reports as r
 from tickcast.plans.sql_common import FORECAST_PAIRS, WINNING_FORECASTS
-from tickcast.session import work_dir
-from tickcast.sources import read_forecasts, read_metrics, read_quotes
+from tickcast.session import cut_lineage, work_dir
+from tickcast.sources import read_forecasts, read_quotes
 from tickcast.sources.sinks import check_round_trip, read_csv, write_parquet
 
 RUN_KEY = ["run_label", "ticker", "model"]
@@ -177,37 +177,37 @@ def _these_runs(saved: DataFrame, written: DataFrame) -> DataFrame:
     return saved.join(written.select("run_label").distinct(), "run_label", "left_semi")
 
 
+def _write_output(runs: DataFrame, out_dir: str, output: str, file_format: str, **options) -> None:
+    """Write rows into the subfolder ``output=<output>`` of their run's folder; nothing else in ``out_dir`` is touched."""
+    writer = runs.withColumn("output", F.lit(output)).write.format(file_format).options(**options)
+    writer.partitionBy("run_label", "output").mode("overwrite").option("partitionOverwriteMode", "dynamic").save(out_dir)
+
+
+def _read_output(spark: SparkSession, out_dir: str, output: str, file_format: str, schema: str, **options) -> DataFrame:
+    """One kind of output of all runs in ``out_dir``; the filter on its subfolder leaves other files unread."""
+    reader = spark.read.format(file_format).schema(f"{schema}, run_label string, output string").options(**options)
+    return reader.load(out_dir).where(F.col("output") == output).drop("output")
+
+
+SAVED_METRICS = "ticker string, model string, mse double, rmse double, mae double"
+
+
 def write_run_outputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish each run's metrics (CSV with header and Parquet) and its model manifest under ``run_label=<run>/``.
+    """Publish each run in one folder ``<out_dir>/run_label=<run>`` and return the metrics read back from Parquet.
 
-    Returns the metrics table read back from Parquet.
+    The folder holds ``output=metrics_csv`` (with header), ``output=metrics_parquet`` and ``output=algorithms``, the
+    run's model names in run order. Earlier runs in ``out_dir`` stay.
     """
     out_dir = out_dir or work_dir(spark, "write_run_outputs")
-    metrics = _price_metrics(spark, data_dir).select(*RUN_KEY, "mse", "rmse", "mae").persist()
-    try:
-        metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy("run_label").csv(f"{out_dir}/metrics_csv")
-        stored = write_parquet(metrics, f"{out_dir}/metrics_parquet", partition_by=["run_label"])
-        check_round_trip(
-            _these_runs(
-                read_csv(spark, f"{out_dir}/metrics_csv", "ticker string, model string, mse double, rmse double, mae double, run_label string"),
-                metrics,
-            ),
-            metrics,
-            "metrics csv",
-        )
-    finally:
-        metrics.unpersist()
-    manifest = fc.model_manifest(read_forecasts(spark, data_dir))
-    (
-        manifest.repartition("run_label")
-        .sortWithinPartitions("run_label", "position")
-        .select("run_label", "model")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_label")
-        .text(f"{out_dir}/algorithms")
-    )
-    return stored
+    metrics = cut_lineage(_price_metrics(spark, data_dir).select(*RUN_KEY, "mse", "rmse", "mae"))
+    _write_output(metrics, out_dir, "metrics_csv", "csv", header=True)
+    _write_output(metrics, out_dir, "metrics_parquet", "parquet")
+    names = F.transform(F.array_sort(F.collect_list(F.struct("position", "model"))), lambda m: m["model"])
+    manifest = fc.model_manifest(read_forecasts(spark, data_dir)).groupBy("run_label").agg(F.array_join(names, "\n").alias("names"))
+    _write_output(manifest, out_dir, "algorithms", "text")
+    csv = _read_output(spark, out_dir, "metrics_csv", "csv", SAVED_METRICS, header=True)
+    check_round_trip(_these_runs(csv, metrics), metrics, "metrics csv")
+    return _these_runs(_read_output(spark, out_dir, "metrics_parquet", "parquet", SAVED_METRICS), metrics).select(*metrics.columns)
 
 
 WRITE_RUN_OUTPUTS_SQL = f"WITH {FORECAST_PAIRS[1:]}\nSELECT run_label, ticker, model, mse, rmse, mae FROM scored"
@@ -217,13 +217,13 @@ def summarize_saved_metrics(spark: SparkSession, data_dir: str, out_dir: str | N
     """Publish every run's metrics, read the saved files of all runs back and average them per model and ticker.
 
     The summary is long: one row per model, ticker and metric name, with the
-    number of runs averaged. It reads whatever run folders sit below
-    ``<out_dir>/metrics_csv``, so runs published earlier into the same folder
+    number of runs averaged. It reads whatever run folders sit below ``out_dir``, so runs published earlier into the same folder
     are summarised together with this one.
     """
     out_dir = out_dir or work_dir(spark, "summarize_saved_metrics")
     write_run_outputs(spark, data_dir, out_dir)
-    return m.summarize_saved(read_metrics(spark, f"{out_dir}/metrics_csv"), ["model", "ticker"])
+    saved = _read_output(spark, out_dir, "metrics_csv", "csv", SAVED_METRICS, header=True)
+    return m.summarize_saved(saved, ["model", "ticker"])
 
 
 SUMMARIZE_SAVED_METRICS_SQL = f"""WITH {FORECAST_PAIRS[1:]},
