@@ -310,6 +310,40 @@ SELECT run_label, CAST(row_number() OVER (PARTITION BY run_label ORDER BY ticker
 FROM txt"""
 
 
+def read_saved_report(spark: SparkSession, out_dir: str, run_label: str | None = None, ticker: str | None = None) -> DataFrame:
+    """Reports saved by :func:`detail_report_text`: all of them, or those of one run, one ticker or both."""
+    saved = read_csv(spark, out_dir, TEXT_REPORT_SCHEMA, sep=";")
+    for column, wanted in (("run_label", run_label), ("ticker", ticker)):
+        if wanted is not None:
+            saved = saved.where(F.col(column) == wanted)
+    return saved
+
+
+def chart_saved_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_label: str | None = None, ticker: str | None = None
+) -> DataFrame:
+    """Save every run's report as text, then draw the price and accuracy curves from the saved files alone."""
+    out_dir = out_dir or work_dir(spark, "chart_saved_report")
+    detail_report_text(spark, data_dir, out_dir)
+    return r.saved_report_curves(read_saved_report(spark, out_dir, run_label, ticker))
+
+
+CHART_SAVED_REPORT_SQL = f"""WITH saved AS ({DETAIL_REPORT_TEXT_SQL}),
+curves AS (
+  SELECT run_label, ticker, date, unnest([
+    {{'chart': 'price', 'curve': 'actual', 'value': actual}}, {{'chart': 'price', 'curve': 'ARIMA', 'value': arima}},
+    {{'chart': 'price', 'curve': 'XGBoost', 'value': xgboost}}, {{'chart': 'price', 'curve': 'Prophet', 'value': prophet}},
+    {{'chart': 'price', 'curve': 'LSTM', 'value': lstm}},
+    {{'chart': 'accuracy', 'curve': 'ARIMA', 'value': CAST(replace(acc_arima, ',', '.') AS DOUBLE)}},
+    {{'chart': 'accuracy', 'curve': 'XGBoost', 'value': CAST(replace(acc_xgboost, ',', '.') AS DOUBLE)}},
+    {{'chart': 'accuracy', 'curve': 'Prophet', 'value': CAST(replace(acc_prophet, ',', '.') AS DOUBLE)}},
+    {{'chart': 'accuracy', 'curve': 'LSTM', 'value': CAST(replace(acc_lstm, ',', '.') AS DOUBLE)}}]) AS c
+  FROM saved
+)
+SELECT run_label, ticker, CAST(strptime(date, '%d/%m/%Y') AS DATE) AS ds, c.chart AS chart, c.curve AS curve, c.value AS value
+FROM curves"""
+
+
 def detail_report_test_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original report's price conversion: forecasts scaled over all history, mapped back with the test-year range.
 
