@@ -1,9 +1,12 @@
 """The LSTM's gradients match finite differences, its loss falls, and forecasts have the promised shape."""
 
 import numpy as np
+import pandas as pd
 
 from tickcast.models import lstm
+from tickcast.operators.panel import PANEL_END, prepare_panel
 from tickcast.plans import models as M
+from tickcast.sources import read_quotes
 
 
 def test_gradients_match_finite_differences():
@@ -31,14 +34,33 @@ def test_loss_falls_on_a_sine():
     assert history[-1] < history[0]
 
 
-def test_train_tail_windows_end_before_the_last_training_row():
-    z = np.arange(100, dtype=float)
-    forward, _ = lstm._rescale(z)
-    s = forward(z)
-    n, horizon, lookback = len(s), 10, 60
-    idx = np.arange(lookback)[None, :] + (n - horizon - lookback + np.arange(horizon))[:, None]
-    # Step h ends at training row n - H + h - 2, the row before the one it predicts.
-    assert idx[0, -1] == n - horizon - 1 and idx[-1, -1] == n - 2
+def test_train_tail_forecasts_come_from_the_rows_before_the_predicted_ones(monkeypatch):
+    monkeypatch.setattr(lstm, "predict", lambda params, x: x[..., -1, 0])  # a model that repeats the last value
+    tail, short = lstm.forecast_series({}, [np.arange(100.0), np.arange(65.0)], [10, 10], "train_tail")
+    np.testing.assert_allclose(tail, np.arange(89.0, 99.0), atol=1e-4)
+    assert len(short) == 0
+
+
+def test_series_forecast_together_equal_each_one_alone():
+    fits = [lstm.init_params(seed=i) for i in range(3)]
+    stacked = {k: np.stack([f[k] for f in fits]).astype(np.float32) for k in lstm.PARAM_NAMES}
+    trains = [np.sin(np.arange(80 + i) / (5 + i)) for i in range(3)]
+    together = lstm.forecast_series(stacked, trains, [4, 0, 7], "recursive")
+    assert [len(f) for f in together] == [4, 0, 7]
+    forward, back = lstm._rescale(trains[2])
+    window = forward(trains[2]).tolist()
+    for got in together[2]:
+        window.append(lstm.predict(fits[2], np.array(window[-60:])[None, :, None])[0])
+        assert abs(back(window[-1]) - got) < 1e-4
+
+
+def test_next_year_forecasts_repeat_from_the_stored_models(spark, sf0001, tmp_path):
+    first = M.forecast_next_year(spark, sf0001, str(tmp_path)).toPandas().sort_values(["ticker", "step"], ignore_index=True)
+    assert (first.groupby("ticker").step.max() == 260).all() and len(first) == 260 * first.ticker.nunique()
+    assert first.notna().all(axis=None) and (first.groupby("ticker").xgboost.nunique() == 1).all()
+    panel = prepare_panel(read_quotes(spark, sf0001), train_end=PANEL_END)
+    again = M.forecast_from_stored(panel, str(tmp_path), 260).toPandas().sort_values(["ticker", "step"], ignore_index=True)
+    pd.testing.assert_frame_equal(first, again, rtol=1e-5)
 
 
 def test_forecast_jobs_cover_the_test_year(spark, sf0001):

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions import MODEL_ORDER, minmax_inverse, point_accuracy
-from tickcast.models import additive, lstm, trees
+from tickcast.models import additive, arima, lstm, trees
 from tickcast.operators import metrics as m
-from tickcast.operators.panel import prepare_panel
+from tickcast.operators.calendar import future_weekdays
+from tickcast.operators.panel import PANEL_END, prepare_panel
 from tickcast.operators.reports import MODEL_COLUMNS
-from tickcast.plans.autoregressive import ORDER, holdout_forecast
+from tickcast.plans.autoregressive import ORDER, holdout_forecast, holdout_models
 from tickcast.plans.panel import prepare_panel_exchange_calendar, prepared_panel, stored_panel
 from tickcast.plans.sql_common import PREPARED_PANEL
 from tickcast.session import cut_lineage, work_dir
@@ -125,7 +126,7 @@ def fit_lstm(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> D
 
 
 def _lstm_forecast(prepared: DataFrame, source: str, epochs: int) -> DataFrame:
-    steps = lstm.forecast(prepared, source, epochs)
+    steps = lstm.forecast(lstm.fit(prepared, epochs), prepared, source)
     return _test_steps(prepared).join(steps, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")
 
 
@@ -243,6 +244,54 @@ def price_report(prepared: DataFrame, forecasts: DataFrame) -> DataFrame:
     return prices.select("*", *[point_accuracy(F.col("actual"), F.col(c)).alias(f"acc_{c}") for c in MODEL_COLUMNS])
 
 
+def store_models(prepared: DataFrame, models_dir: str, epochs: int = lstm.EPOCHS) -> None:
+    """Fit the four models on every ticker's training rows and write each kind to its own folder in ``models_dir``.
+
+    ARIMA is fitted on prices, the others on scaled values.
+    """
+    long_enough = _train(prepared).groupBy("ticker").count().where("count >= 2")  # the additive trend needs two days
+    models = {
+        "arima": holdout_models(prepared.withColumn("z", F.col("value")), ORDER),
+        "xgboost": trees.fit(_train(prepared)),
+        "prophet": additive.fit(additive.features(prepared.join(long_enough, "ticker", "left_semi"), 0)),
+        "lstm": lstm.fit(prepared, epochs),
+    }
+    for name, model in models.items():
+        model.write.parquet(f"{models_dir}/{name}")
+
+
+def forecast_from_stored(prepared: DataFrame, models_dir: str, horizon: int) -> DataFrame:
+    """Prices of the ``horizon`` weekdays after the training rows from models that :func:`store_models` wrote.
+
+    One row per ticker and step; a model that could not be fitted gives null.
+    """
+    stored = {name: prepared.sparkSession.read.parquet(f"{models_dir}/{name}") for name in MODEL_COLUMNS}
+    ends = _train(prepared).groupBy("ticker").agg(F.max("ds").alias("last_ds"), F.max("t").alias("last_t"))
+    ranges = prepared.groupBy("ticker").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    days = future_weekdays(ends, "ticker", "last_ds", horizon).join(ends.join(ranges, "ticker"), "ticker")
+
+    path = arima.recursive_forecast(F.col("phi"), F.col("history"), F.col("level"), F.lit(horizon))
+    prices = arima.explode_forecast(stored["arima"], ["ticker"], path).withColumnRenamed("yhat", "arima")
+    level = trees.predict(F.col("breaks"), F.col("levels"), F.col("last_t") + F.col("step"))
+    feats = additive.features(prepared.join(stored["prophet"], "ticker", "left_semi"), horizon).where("step > 0")
+    waves = feats.join(stored["prophet"], "ticker").select("ticker", "step", additive.predict().alias("prophet"))
+    recurrent = lstm.forecast(stored["lstm"], prepared, horizon=horizon).withColumnRenamed("yhat", "lstm")
+
+    scaled = days.join(stored["xgboost"].select("ticker", "breaks", "levels"), "ticker", "left").withColumn("xgboost", level)
+    for steps in (prices, waves, recurrent):
+        scaled = scaled.join(steps, ["ticker", "step"], "left")
+    inverse = [minmax_inverse(F.col(c), F.col("lo"), F.col("hi")).alias(c) for c in MODEL_COLUMNS if c != "arima"]
+    return scaled.select("ticker", "step", "ds", "arima", *inverse)
+
+
+def forecast_next_year(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = lstm.EPOCHS) -> DataFrame:
+    """Prices for the 260 weekdays after the data ends, from models trained once on all history and stored in ``out_dir``."""
+    out_dir = out_dir or work_dir(spark, "forecast_next_year")
+    prepared = cut_lineage(prepare_panel(read_quotes(spark, data_dir), train_end=PANEL_END))
+    store_models(prepared, out_dir, epochs)
+    return forecast_from_stored(prepared, out_dir, horizon=260)
+
+
 def compare_models_train_fit(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> DataFrame:
     """The four-model backtest with every ticker scaled on its training rows only.
 
