@@ -72,9 +72,10 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
 
 
 def compare_leaf(table: pa.Table, least_cosine: float, block: int = 512) -> pa.Table:
-    """Per vector of one leaf: how many vectors (copies included) it links with, and one link towards the group's lowest.
+    """Per vector of one leaf: how many vectors (copies included) it links with, and the lowest that links reach within it.
 
-    A pair that shares several leaves is counted in the first of them.
+    A pair that shares several leaves is counted in the first of them. Each row of links joins the groups of all that it
+    names, so chains hold together whatever the order of their ids.
     """
     table = table.combine_chunks()
     ids, copies, side = (table[c].to_numpy() for c in ("vec_id", "copies", "side"))
@@ -92,7 +93,11 @@ def compare_leaf(table: pa.Table, least_cosine: float, block: int = 512) -> pa.T
         if side.any():
             close &= side[part, None] != side
         if close.any():
-            lowest[part] = np.minimum(ids[part], np.where(close, ids, np.iinfo(np.int64).max).min(axis=1))
+            for i in np.flatnonzero(close.any(axis=1)):
+                met = lowest[close[i]]
+                if (met != lowest[at + i]).any():
+                    met = np.unique(np.append(met, lowest[at + i]))
+                    lowest[np.isin(lowest, met)] = met[0]
             counts[part] = (close & (earlier[part] @ earlier.T == 0)) @ copies
     linked = (counts > 0) | (lowest != ids)
     return pa.table({"vec_id": ids[linked], "links": counts[linked], "low": lowest[linked]})
