@@ -7,15 +7,20 @@ order is needed only among suffixes that can be equal, so the work is dealt out
 with one anchor travels as one segment to the task that sorts all segments of that anchor. Segments whose anchor occurs
 only once stay behind: a first pass counts anchors and leaves a bit filter of fixed size, which may let a few too many
 through but holds no repeated one back.
+
+A passage found in very many documents would bring all their segments to one task. Windows with such a common anchor are
+counted one by one instead, by their hash, so that the work on one passage spreads over all tasks.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +29,8 @@ from tickcast.llm.text_bytes import run_hashes, slices
 ANCHOR = 24  # bytes
 TASK_BYTES = 4 << 20  # corpus text for each group of anchors; their segments take about as much
 FILTER_BITS = 1 << 27  # for anchors that occur more than once
+COMMON = 1_000  # segments; windows of anchors with more are counted one by one
+CORE_STEP = 20  # neighbouring windows that are looked up by the bytes they share, before they are counted
 
 SEGMENT = np.dtype([
     ("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("text", "<i8"), ("start", "<i8"), ("windows", "<i4"), ("bytes", "<i4"),
@@ -31,11 +38,11 @@ SEGMENT = np.dtype([
 _ZSTD = pa.Codec("zstd", 1)
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor hash of each run of windows that share one anchor, within texts."""
+def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, hash and place of the anchor of each run of windows that share one, within texts."""
     places = length - ANCHOR + 1
     if len(data) < length:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64)
+        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, np.uint64), np.zeros(0, int)
     at = np.arange(len(data) - ANCHOR + 1)
     grams = run_hashes(data, at, at + ANCHOR)
     # Hash and place in one number: the smallest is the smallest hash and, of equal ones, the leftmost.
@@ -53,25 +60,56 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     new[1:] &= (anchors[1:] != anchors[:-1]) | ~valid[:-1]
     first = np.flatnonzero(new)
     closing = np.flatnonzero(valid & np.append(new[1:] | ~valid[1:], True))
-    return first, closing - first + 1, grams[anchors[first]]
+    return first, closing - first + 1, grams[anchors[first]], anchors[first]
 
 
-def repeated_anchors(texts: DataFrame, length: int, bits: int = FILTER_BITS) -> np.ndarray:
-    """Bit filter, in words of 64, of the anchors that occur more than once in the column ``text``."""
+def frequent(
+    texts: DataFrame, hashes: Callable[[np.ndarray, np.ndarray], np.ndarray], *least: int, bits: int = FILTER_BITS
+) -> list[np.ndarray]:
+    """For each number in ``least``, a bit filter of the ``hashes`` that the column ``text`` holds so many times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [segments(*s, length)[2] for s in slices(batch.column(0), lower=False)]
-            anchors, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
-
-    repeated = texts.select("text").mapInArrow(count, "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
-    words = repeated.groupBy(F.shiftright(F.col("anchor").bitwiseAND(bits - 1), 6).alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(anchor & 63 as int)))").alias("mask")
-    ).toArrow()
-    table = np.zeros(bits // 64, np.int64)
-    table[words["word"].to_numpy()] = words["mask"].to_numpy()
-    return table.view(np.uint64)
+            found = [hashes(*s) for s in slices(batch.column(0), lower=False)]
+            keys, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    words = counted.where(F.col("n") >= min(least)).groupBy(
+        F.shiftright(F.col("hash").bitwiseAND(bits - 1), 6).alias("word")
+    ).agg(*[F.expr(f"bit_or(if(n >= {m}, shiftleft(1L, cast(hash & 63 as int)), 0L))").alias(f"mask_{i}") for i, m in enumerate(least)]).toArrow()
+    tables = []
+    for i in range(len(least)):
+        table = np.zeros(bits // 64, np.int64)
+        table[words["word"].to_numpy()] = words[f"mask_{i}"].to_numpy()
+        tables.append(table.view(np.uint64))
+    return tables
+
+
+def passes(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes a bit filter holds; it may name a few others too, always the same ones."""
+    words = table[(hashes & np.uint64(64 * len(table) - 1)) >> np.uint64(6)]
+    return (words >> (hashes & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def common_windows(
+    data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Place, anchor and core of each window with a common anchor, and whether it is the first with its core.
+
+    Equal windows have their anchor at the same distance from their start. Up to ``CORE_STEP`` neighbours, cut off at
+    fixed distances, share a core: the bytes that lie in all of them. A window can only repeat if its core does.
+    """
+    found = segments(data, offsets, length)
+    first, windows, anchors, places = (x[passes(common, found[2])] for x in found)
+    segment = np.repeat(np.arange(len(first)), windows)
+    at = first[segment] + np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+    step = (places[segment] - at) // CORE_STEP
+    opens = np.ones(len(at), bool)
+    opens[1:] = (segment[1:] != segment[:-1]) | (step[1:] != step[:-1])
+    latest = places[segment[opens]] - step[opens] * CORE_STEP
+    cores = run_hashes(data, latest, latest - CORE_STEP + 1 + length)
+    return at, anchors[segment], cores[np.cumsum(opens) - 1], opens
 
 
 def _beginnings(text: np.ndarray, begin: np.ndarray, length: int, block: int = 1 << 19) -> np.ndarray:
@@ -157,6 +195,72 @@ def _matched(table: pa.Table, length: int, keep_first: bool) -> pa.Table:
     return pa.table(dict(zip(("doc", "text_hash", "first", "after"), (np.concatenate(x) for x in zip(*spans)))))
 
 
+def common_spans(keyed: DataFrame, length: int, keep_first: bool, common: Broadcast) -> DataFrame:
+    """The spans of ``repeated_spans`` for windows with a common anchor.
+
+    Each distinct window is counted and its first place kept. What has no match is then known by place: with
+    ``keep_first`` the first places, else those of windows that occur once. All others are covered.
+    """
+
+    def cores_of(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        _, _, cores, opens = common_windows(data, offsets, length, common.value)
+        return cores[opens]
+
+    repeated = keyed.sparkSession.sparkContext.broadcast(frequent(keyed, cores_of, 2)[0])
+
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+        doc, text_hash = batch.column("doc").to_numpy(), batch.column("text_hash").to_numpy()
+        row = 0
+        for data, offsets in slices(batch.column("text"), lower=False):
+            at, anchors, cores, _ = common_windows(data, offsets, length, common.value)
+            chosen = passes(repeated.value, cores)
+            at, anchors = at[chosen], anchors[chosen]
+            text = np.searchsorted(offsets, at, "right") - 1
+            yield data, at, anchors, doc[row + text], text_hash[row + text], at - offsets[text]
+            row += len(offsets) - 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, at, anchors, doc, text_hash, place in candidates(batch):
+                hashes = run_hashes(data, at, at + length)
+                order = np.lexsort((place, text_hash, doc, hashes, anchors))
+                new = np.ones(len(order), bool)
+                new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
+                n = np.diff(np.append(np.flatnonzero(new), len(order)))
+                columns = (x[order[new]] for x in (anchors.view(np.int64), hashes.view(np.int64), doc, text_hash, place))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n)], ["anchor", "hash", "doc", "text_hash", "at", "n"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, at, _, doc, text_hash, place in candidates(batch):
+                opens = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+                n = np.diff(np.append(opens, len(at)))
+                columns = [*(pa.array(x[opens]) for x in (doc, text_hash, place)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "text_hash", "at", "windows"])
+
+    @F.arrow_udf("array<struct<first: bigint, after: bigint>>")
+    def covered(found: pa.Array) -> pa.Array:
+        rows = []
+        for places in found:
+            at, windows = (places.values.field(i).to_numpy() for i in (0, 1))
+            alone, spans = np.unique(at[windows == 0]), []
+            for (start, n), copies in Counter(zip(at[windows > 0].tolist(), windows[windows > 0].tolist())).items():
+                # Equal rows match each other throughout.
+                gaps = alone[slice(*np.searchsorted(alone, (start, start + n)))] if copies == 1 else alone[:0]
+                edges = np.concatenate([[start - 1], gaps, [start + n]])
+                wide = np.flatnonzero(np.diff(edges) > 1)
+                spans += [{"first": a + 1, "after": b - 1 + length} for a, b in zip(edges[wide].tolist(), edges[wide + 1].tolist())]
+            rows.append(spans)
+        return pa.array(rows, pa.list_(pa.struct([("first", pa.int64()), ("after", pa.int64())])))
+
+    counted = keyed.mapInArrow(count, "anchor bigint, hash bigint, doc bigint, text_hash bigint, at bigint, n bigint")
+    counted = counted.groupBy("anchor", "hash").agg(F.min(F.struct("doc", "text_hash", "at")).alias("lowest"), F.sum("n").alias("n"))
+    alone = (counted if keep_first else counted.where("n = 1")).select("lowest.*", F.lit(0).cast("bigint").alias("windows"))
+    places = keyed.mapInArrow(runs, "doc bigint, text_hash bigint, at bigint, windows bigint").union(alone)
+    found = places.groupBy("doc", "text_hash").agg(F.collect_list(F.struct("at", "windows")).alias("places"))
+    return found.select("doc", "text_hash", F.inline(covered("places")))
+
+
 def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
     """Columns ``doc``, ``text_hash``, ``first`` and ``after``: overlapping byte spans of ``docs`` that occur elsewhere.
 
@@ -165,7 +269,11 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     keyed = docs.select(*document_key(), "text").where(F.octet_length("text") >= length)
     total = keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = total // TASK_BYTES + 1
-    repeated = docs.sparkSession.sparkContext.broadcast(repeated_anchors(keyed, length))
+    context = docs.sparkSession.sparkContext
+    tables = frequent(keyed, lambda data, offsets: segments(data, offsets, length)[2], 2, COMMON + 1)
+    any_common = tables[1].any()
+    tables[0] &= ~tables[1]
+    repeated, common = map(context.broadcast, tables)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
@@ -173,9 +281,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
             doc, text_hash = batch.column("doc").to_numpy(), batch.column("text_hash").to_numpy()
             at = 0
             for data, offsets in slices(batch.column("text"), lower=False):
-                first, windows, anchors = segments(data, offsets, length)
-                mask = repeated.value[(anchors & np.uint64(FILTER_BITS - 1)) >> np.uint64(6)]
-                shared = (mask >> (anchors & np.uint64(63)) & np.uint64(1)).astype(bool)
+                first, windows, anchors, _ = segments(data, offsets, length)
+                shared = passes(repeated.value, anchors)
                 first, windows, anchors = first[shared], windows[shared], anchors[shared]
                 text_of = np.searchsorted(offsets, first, "right") - 1
                 table = np.zeros(len(first), SEGMENT)
@@ -193,9 +300,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
             yield _packed(parts, groups)
 
     packed = keyed.mapInArrow(cut, "anchors bigint, segments binary, texts binary, size bigint")
-    return packed.groupBy("anchors").applyInArrow(
+    spans = packed.groupBy("anchors").applyInArrow(
         lambda table: _matched(table, length, keep_first), "doc bigint, text_hash bigint, first bigint, after bigint"
     )
+    return spans.union(common_spans(keyed, length, keep_first, common)) if any_common else spans
 
 
 def document_key():
