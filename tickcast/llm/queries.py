@@ -12,6 +12,7 @@ from tickcast.llm.bpe_trie import bpe_digests
 from tickcast.llm.decontamination import is_contaminated, n_hit, with_benchmark_hits
 from tickcast.llm.embedding_forest import near_duplicate_vectors
 from tickcast.llm.language_id import fit_languages, language
+from tickcast.llm.phrases import collocations
 from tickcast.llm.piece_counts import with_token_counts
 from tickcast.llm.quality import with_quality
 from tickcast.llm.repeated_passages import without_repeats
@@ -106,3 +107,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     left = without_repeats(docs, length=400, keep_first=False, into="left", texts=False)
     return left.select("doc_id", "left.n_bytes", "left.n_removed", "left.n_spans", "left.kept_sha256")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in every language."""
+    return collocations(read(spark, data_dir, "documents"), longest=3, least=10, top=2000)
