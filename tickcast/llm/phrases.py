@@ -5,7 +5,7 @@ their negative border, the shortest phrases around them that were not proposed.
 are failures of the sample: they join the proposals, and another pass counts what they open up. Passes end when no
 border phrase fails, after at most as many as a phrase has words, so no frequent phrase is ever missed.
 
-Proposals are kept as bit tables of bounded size that every task gets. A bit set by another phrase only makes a task
+Proposals are kept as bit tables that every task gets: 16 bits for each proposal, up to a fixed size. A bit set by another phrase only makes a task
 count a phrase too many; counts themselves are always taken over the phrases' text.
 """
 
@@ -24,7 +24,7 @@ from tickcast.llm.text_bytes import run_hashes, slices, word_spans
 
 SAMPLE_SHARE = 0.1
 SAMPLE_LEAST = 2  # occurrences in the sample that make a phrase a proposal
-TABLE_BITS = 27  # a bit table takes 2 ** (TABLE_BITS - 3) bytes
+MOST_SLOTS = 1 << 22  # of 64 bits each in a bit table
 SLICE_BYTES = 16_000_000
 ROWS_AT_ONCE = 50_000
 
@@ -46,11 +46,16 @@ def _word_hashes(words: pa.StringArray) -> np.ndarray:
     return run_hashes(data, offsets[:-1], offsets[1:])
 
 
+def _place(slots: int, hashes: np.ndarray) -> np.ndarray:
+    """Number of the bit that stands for each hash in a table of ``slots``, a power of two."""
+    return hashes >> np.uint64(59 - slots.bit_length())
+
+
 def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     """Which hashes have their bit set; without a table all have."""
     if table is None:
         return np.ones(len(hashes), bool)
-    at = hashes >> np.uint64(64 - TABLE_BITS)
+    at = _place(len(table), hashes)
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -121,8 +126,13 @@ def phrase_counts(texts: DataFrame, longest: int, least: int, new: list, old: li
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
-def with_bits(table: np.ndarray | None, phrases: DataFrame) -> np.ndarray:
-    """A copy of the bit table, or a new one, in which the bits of ``phrases``, all of one length, are set too."""
+def empty_table(proposals: int) -> np.ndarray:
+    return np.zeros(min(MOST_SLOTS, 1 << max(10, (proposals // 4).bit_length())), np.uint64)
+
+
+def with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """A copy of the bit table in which the bits of ``phrases``, all of one length, are set too."""
+    slots = len(table)
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,13 +142,13 @@ def with_bits(table: np.ndarray | None, phrases: DataFrame) -> np.ndarray:
                 joined = hashes[:, 0]
                 for i in range(1, hashes.shape[1]):
                     joined = _pair_hashes(joined, hashes[:, i])
-                at = joined >> np.uint64(64 - TABLE_BITS)
+                at = _place(slots, joined)
                 yield pa.record_batch(
                     [pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["slot", "bits"]
                 )
 
     set_bits = phrases.select("phrase").mapInArrow(bits, "slot bigint, bits bigint").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = np.zeros(1 << (TABLE_BITS - 6), np.uint64) if table is None else table.copy()
+    table = table.copy()
     table[set_bits["slot"].to_numpy()] |= set_bits["bits"].to_numpy().view(np.uint64)
     return table
 
@@ -152,7 +162,7 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, sample_share: fl
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(sample_share * 1_000_000))
     lengths = range(1, longest)
     proposed = stored(phrase_counts(sample, longest - 1, SAMPLE_LEAST, [None] * longest), "phrases-proposed")
-    tables = [with_bits(None, proposed.where(F.col("words") == k)) for k in lengths]
+    tables = [with_bits(empty_table(of_length.count()), of_length) for of_length in (proposed.where(F.col("words") == k) for k in lengths)]
     counted = stored(phrase_counts(texts, longest, least, tables), "phrases-counted")
     latest = counted
     while True:
