@@ -25,7 +25,7 @@ from tickcast.llm.text_bytes import run_hashes, slices, word_spans
 SAMPLE_SHARE = 0.1
 SAMPLE_LEAST = 2  # occurrences in the sample that make a phrase a proposal
 MOST_SLOTS = 1 << 22  # of 64 bits each in a bit table
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 6_000_000
 ROWS_AT_ONCE = 50_000
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -75,7 +75,7 @@ def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None)
     words, word_at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     if old is None:
         yield 1, words, np.bincount(word_at, minlength=len(words))
-    piece = np.cumsum(_BREAK[data], dtype=np.int32)[starts]
+    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts)
     word_hashes = _word_hashes(words)
     hashes, phrases, code = word_hashes, words, word_at
     at = np.arange(len(starts))  # where the phrases of the present length begin; code numbers the phrase there
