@@ -25,7 +25,7 @@ from tickcast.llm.text_bytes import run_hashes, slices, word_spans
 SAMPLE_SHARE = 0.1
 SAMPLE_LEAST = 2  # occurrences in the sample that make a phrase a proposal
 MOST_SLOTS = 1 << 22  # of 64 bits each in a bit table
-SLICE_BYTES = 6_000_000
+SLICE_BYTES = 2_500_000
 ROWS_AT_ONCE = 50_000
 
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
