@@ -60,7 +60,7 @@ def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
 
 
 def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """Length, phrases and occurrences of what one slice of text adds to the counts.
+    """Length, phrases and occurrences of what one slice of text adds to the counts; length 0 stands for all words.
 
     A phrase counts if the table of its length less one in ``new`` holds both its beginning and its end, unless the
     tables in ``old``, those of the pass before, held them too.
@@ -74,6 +74,7 @@ def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None)
     coded = every.dictionary_encode()
     words, word_at = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     if old is None:
+        yield 0, pa.array([""]), np.array([len(starts)])
         yield 1, words, np.bincount(word_at, minlength=len(words))
     piece = np.searchsorted(np.flatnonzero(_BREAK[data]), starts)
     word_hashes = _word_hashes(words)
@@ -93,7 +94,8 @@ def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None)
         keys, place, code, n = np.unique(first * len(words) + word_at[at + length - 1], return_index=True, return_inverse=True, return_counts=True)
         first, last = np.divmod(keys, len(words))
         added = np.flatnonzero(~both_old[place])  # the same for all places of a phrase
-        yield length, pc.binary_join_element_wise(phrases.take(pa.array(first[added])), words.take(pa.array(last[added])), " "), n[added]
+        for part in np.split(added, range(ROWS_AT_ONCE, len(added), ROWS_AT_ONCE)):
+            yield length, pc.binary_join_element_wise(phrases.take(pa.array(first[part])), words.take(pa.array(last[part])), " "), n[part]
         if length < longest:
             phrases = pc.binary_join_element_wise(phrases.take(pa.array(first)), words.take(pa.array(last)), " ")
             hashes, was_open = _pair_hashes(hashes[first], word_hashes[last]), both_old
@@ -113,14 +115,8 @@ def phrase_counts(texts: DataFrame, longest: int, least: int, new: list, old: li
             for lang in pc.unique(batch["lang"]):
                 for data, _ in slices(batch.filter(pc.equal(batch["lang"], lang))["text"], slice_bytes=SLICE_BYTES):
                     for words, phrases, n in _slice_phrases(data, longest, new, old):
-                        for i in range(0, len(n), ROWS_AT_ONCE):
-                            part = phrases[i : i + ROWS_AT_ONCE]
-                            yield pa.record_batch(
-                                [pa.repeat(lang, len(part)), pa.repeat(pa.scalar(words, pa.int32()), len(part)), part, pa.array(n[i : i + ROWS_AT_ONCE], pa.int64())],
-                                ["lang", "words", "phrase", "n"],
-                            )
-                        if words == 1:
-                            yield pa.record_batch([[lang.as_py()], pa.array([0], pa.int32()), [""], [int(n.sum())]], ["lang", "words", "phrase", "n"])
+                        length = pa.repeat(pa.scalar(words, pa.int32()), len(n))
+                        yield pa.record_batch([pa.repeat(lang, len(n)), length, phrases, pa.array(n, pa.int64())], ["lang", "words", "phrase", "n"])
 
     found = texts.mapInArrow(count, COUNTS)
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
