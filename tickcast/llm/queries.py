@@ -19,6 +19,7 @@ from tickcast.llm.repeated_passages import without_repeats
 from tickcast.llm.secret_scan import find_secrets
 from tickcast.llm.simhash import hex_digits, near_duplicates
 from tickcast.llm.toxicity import fit_toxicity, toxicity
+from tickcast.llm.whitening import with_whitened
 from tickcast.sources import table_path
 
 MOST_TOKENS = 4096
@@ -112,3 +113,27 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 firmest phrases of two or three words in every language."""
     return collocations(read(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, counted in steps of 1/1024, and how well they fit."""
+    # An entry that is no finite number becomes null, which rules its vector out.
+    steps = F.transform("embedding", lambda c: F.floor(F.when(F.abs(c) < float("inf"), c.cast("double")) * 1024).cast("double") + 100_000.0)
+    found = with_whitened(read(spark, data_dir, "embeddings").select("vec_id", steps.alias("steps")), "steps", components=8, into="fit")
+
+    def square(step: Column, total: Column) -> Column:
+        off = (F.col("fit.n").cast("decimal(18,0)") * step.cast("decimal(18,0)") - total.cast("decimal(18,0)")).cast("decimal(19,0)")
+        return off * off
+
+    squares = F.zip_with("steps", "fit.sums", square)
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, s: (total + s).cast("decimal(38,0)"))
+    per_row = found.select("vec_id", "fit", deviation.cast("bigint").alias("deviation"))
+    return per_row.select("vec_id", "fit", "deviation", F.posexplode("fit.components").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "fit.n",
+        "deviation",
+        "whitened",
+        F.get("fit.explained", F.col("place")).alias("explained"),
+        "fit.identity_error",
+    )
