@@ -12,6 +12,7 @@ count a phrase too many; counts themselves are always taken over the phrases' te
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.llm.bit_table import empty_table, holds, with_members
 from tickcast.llm.stored import stored
 from tickcast.llm.text_bytes import run_hashes, slices, word_spans
 
 SAMPLE_SHARE = 0.1
 SAMPLE_LEAST = 2  # occurrences in the sample that make a phrase a proposal
-MOST_SLOTS = 1 << 22  # of 64 bits each in a bit table
 SLICE_BYTES = 2_500_000
 ROWS_AT_ONCE = 50_000
 
@@ -46,17 +47,9 @@ def _word_hashes(words: pa.StringArray) -> np.ndarray:
     return run_hashes(data, offsets[:-1], offsets[1:])
 
 
-def _place(slots: int, hashes: np.ndarray) -> np.ndarray:
-    """Number of the bit that stands for each hash in a table of ``slots``, a power of two."""
-    return hashes >> np.uint64(59 - slots.bit_length())
-
-
-def _holds(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
-    """Which hashes have their bit set; without a table all have."""
-    if table is None:
-        return np.ones(len(hashes), bool)
-    at = _place(len(table), hashes)
-    return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _in(table: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the table holds; without a table all count as held."""
+    return np.ones(len(hashes), bool) if table is None else holds(table, hashes)
 
 
 def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
@@ -81,8 +74,8 @@ def _slice_phrases(data: np.ndarray, longest: int, new: list, old: list | None)
     hashes, phrases, code = word_hashes, words, word_at
     at = np.arange(len(starts))  # where the phrases of the present length begin; code numbers the phrase there
     for length in range(2, longest + 1):
-        in_new = _holds(new[length - 2], hashes)[code]
-        in_old = np.zeros(len(code), bool) if old is None else _holds(old[length - 2], hashes)[code]
+        in_new = _in(new[length - 2], hashes)[code]
+        in_old = np.zeros(len(code), bool) if old is None else _in(old[length - 2], hashes)[code]
         if old is not None and length > 2:
             in_old &= was_open
         follows = np.flatnonzero((at[1:] == at[:-1] + 1) & in_new[1:] & in_new[:-1])
@@ -122,31 +115,15 @@ def phrase_counts(texts: DataFrame, longest: int, least: int, new: list, old: li
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 
 
-def empty_table(proposals: int) -> np.ndarray:
-    return np.zeros(min(MOST_SLOTS, 1 << max(10, (proposals // 4).bit_length())), np.uint64)
+def with_phrases(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
+    """A copy of the bit table that also holds ``phrases``, all of one length."""
 
+    @F.arrow_udf("bigint")
+    def hashes(phrases: pa.Array) -> pa.Array:
+        of_words = _word_hashes(pa.concat_arrays([pc.split_pattern(phrases, " ").flatten()])).reshape(len(phrases), -1)
+        return pa.array(reduce(_pair_hashes, of_words.T).view(np.int64))
 
-def with_bits(table: np.ndarray, phrases: DataFrame) -> np.ndarray:
-    """A copy of the bit table in which the bits of ``phrases``, all of one length, are set too."""
-    slots = len(table)
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                words = pc.split_pattern(batch["phrase"], " ")
-                hashes = _word_hashes(pa.concat_arrays([words.flatten()])).reshape(batch.num_rows, -1)
-                joined = hashes[:, 0]
-                for i in range(1, hashes.shape[1]):
-                    joined = _pair_hashes(joined, hashes[:, i])
-                at = _place(slots, joined)
-                yield pa.record_batch(
-                    [pa.array((at >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (at & np.uint64(63))).view(np.int64))], ["slot", "bits"]
-                )
-
-    set_bits = phrases.select("phrase").mapInArrow(bits, "slot bigint, bits bigint").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toArrow()
-    table = table.copy()
-    table[set_bits["slot"].to_numpy()] |= set_bits["bits"].to_numpy().view(np.uint64)
-    return table
+    return with_members(table, phrases, hashes("phrase"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int, sample_share: float = SAMPLE_SHARE) -> DataFrame:
@@ -158,11 +135,11 @@ def frequent_phrases(docs: DataFrame, longest: int, least: int, sample_share: fl
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(sample_share * 1_000_000))
     lengths = range(1, longest)
     proposed = stored(phrase_counts(sample, longest - 1, SAMPLE_LEAST, [None] * longest), "phrases-proposed")
-    tables = [with_bits(empty_table(of_length.count()), of_length) for of_length in (proposed.where(F.col("words") == k) for k in lengths)]
+    tables = [with_phrases(empty_table(of_length.count()), of_length) for of_length in (proposed.where(F.col("words") == k) for k in lengths)]
     counted = stored(phrase_counts(texts, longest, least, tables), "phrases-counted")
     latest = counted
     while True:
-        wider = [with_bits(table, latest.where(F.col("words") == k)) for k, table in zip(lengths, tables)]
+        wider = [with_phrases(table, latest.where(F.col("words") == k)) for k, table in zip(lengths, tables)]
         if all(np.array_equal(a, b) for a, b in zip(tables, wider)):
             return counted
         latest = stored(phrase_counts(texts, longest, least, wider, tables), "phrases-counted")

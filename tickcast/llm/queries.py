@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickcast.llm.bpe_trie import bpe_digests
 from tickcast.llm.decontamination import is_contaminated, n_hit, with_benchmark_hits
 from tickcast.llm.embedding_forest import near_duplicate_vectors
+from tickcast.llm.katz import fit_katz, with_log_probabilities
 from tickcast.llm.language_id import fit_languages, language
 from tickcast.llm.phrases import collocations
 from tickcast.llm.piece_counts import with_token_counts
@@ -137,3 +138,19 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("fit.explained", F.col("place")).alias("explained"),
         "fit.identity_error",
     )
+
+
+def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a model of word pairs; a tenth of the documents is held out of its training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(10) == 0
+    model = fit_katz(docs.where(~held_out).select("text"))
+    return with_log_probabilities(docs, model, "lm").select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lm.n_tokens",
+        "lm.n_known",
+        F.lit(model.n).cast("bigint").alias("train_tokens"),
+        F.col("lm.base").alias("base_score"),
+        "lm.score",
+    )
