@@ -5,7 +5,7 @@ their negative border, the shortest phrases around them that were not proposed.
 are failures of the sample: they join the proposals, and another pass counts what they open up. Passes end when no
 border phrase fails, after at most as many as a phrase has words, so no frequent phrase is ever missed.
 
-Proposals are kept as bit tables that every task gets: 16 bits for each proposal, up to a fixed size. A bit set by another phrase only makes a task
+Proposals are kept as bit tables that every task gets: 8 bits or more for each proposal, up to a fixed size. A bit set by another phrase only makes a task
 count a phrase too many; counts themselves are always taken over the phrases' text.
 """
 
