@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from tickcast.session import work_dir
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder and return the stored table.
 
     Later steps read it instead of computing it again, and a lost executor costs no more than its running tasks.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
