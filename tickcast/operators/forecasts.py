@@ -13,7 +13,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.functions import canonical_model, model_rank, nan_to_null, positive_or_null, weekday_position
+from tickcast.functions import (
+    MODEL_ORDER,
+    canonical_model,
+    is_weekday,
+    model_rank,
+    nan_to_null,
+    positive_or_null,
+    weekday_position,
+    weekdays_between,
+)
 from tickcast.operators.asof import asof_backward
 from tickcast.operators.quotes import daily_bars
 
@@ -46,6 +55,31 @@ def winning_submissions(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(submissions: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per run, ticker and model: on how many weekdays from ``start`` to ``end`` there is no submission.
+
+    Every run and ticker with any submission has a row for each of the known models.
+    """
+    days = F.size(weekdays_between(F.lit(start), F.lit(end)))
+    in_range = F.col("target_date").between(start, end) & is_weekday(F.col("target_date"))
+    found = submissions.groupBy("run_label", "ticker").pivot("model", MODEL_ORDER).agg(F.count(F.when(in_range, F.lit(1))))
+    long = found.unpivot(["run_label", "ticker"], MODEL_ORDER, "model", "n")
+    return long.select("run_label", "ticker", "model", (days - F.coalesce("n", F.lit(0))).cast("int").alias("missing_days"))
+
+
+def paired_by_step(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Join forecasts to actual rows by ``ticker`` and ``step``; unequal numbers of the two stop the job.
+
+    The error names the ticker. A ticker without any forecast, because no model could be fitted, has no pairs.
+    """
+    per_ticker = Window.partitionBy("ticker")
+    forecasts = forecasts.withColumn("_forecasts", F.count(F.lit(1)).over(per_ticker))
+    actuals = actuals.withColumn("_actuals", F.count(F.lit(1)).over(per_ticker))
+    unequal = F.concat_ws(" ", F.lit("forecasts and test rows differ in number:"), "ticker", "_forecasts", "_actuals")
+    fits = F.when(F.col("_forecasts") != F.col("_actuals"), F.raise_error(unequal)).otherwise(F.lit(True))
+    return forecasts.join(actuals, ["ticker", "step"]).where(fits).drop("_forecasts", "_actuals")
+
+
 def priced_bars(quotes: DataFrame, field: str = "adj_close") -> DataFrame:
     """Daily bars whose winning message has a positive, non-NaN ``field``: ``ticker, trade_date, price``."""
     bars = daily_bars(quotes, [field])

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickcast.functions import minmax_scale, positive_or_null
-from tickcast.operators.calendar import distinct_holidays, weekday_grid, weekdays_between
-from tickcast.operators.quotes import daily_bars
+from tickcast.operators.calendar import distinct_holidays, weekdays_between
+from tickcast.operators.quotes import daily_bars, quoted_days, quotes_of
 from tickcast.session import cut_lineage
 
 PANEL_START = dt.date(2010, 1, 1)
@@ -41,18 +41,27 @@ def price_panel(quotes: DataFrame, field: str = "adj_close", start=PANEL_START,
     return bars.select("ticker", F.col("trade_date").alias("ds"), positive_or_null(F.col(field)).alias("value"))
 
 
-def align_to_weekdays(panel: DataFrame) -> DataFrame:
-    """Give every ticker every weekday between the panel's first and last day; missing days get null.
+def align_to_weekdays(panel: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Give every ticker every weekday from ``first`` to ``last``, the panel's own bounds; missing days get null.
 
-    The panel is stored once, since its bounds, tickers and values are all needed. The two calendar bounds are the
-    only values brought to the driver.
+    Every row also fills the days up to the ticker's next one, and a ticker's first row those before it, so no calendar
+    is built and joined, and the panel is worked out once.
     """
-    panel = cut_lineage(panel)
-    lo, hi = panel.agg(F.min("ds"), F.max("ds")).first()
-    if lo is None:
-        return panel.select("ticker", "ds", "value", F.lit(False).alias("observed"))
-    grid = weekday_grid(panel, "ticker", lo, hi)
-    return grid.join(panel, ["ticker", "ds"], "left").withColumn("observed", F.col("value").isNotNull())
+    start = F.when(F.lag("ds").over(_by_date()).isNull(), F.lit(first)).otherwise(F.col("ds"))
+    end = F.coalesce(F.date_sub(F.lead("ds").over(_by_date()), 1), F.lit(last))
+    rows = panel.select("ticker", F.col("ds").alias("seen"), "value", start.alias("start"), end.alias("end"))
+    days = rows.select("ticker", "seen", "value", F.explode(weekdays_between(F.col("start"), F.col("end"))).alias("ds"))
+    value = F.when(F.col("ds") == F.col("seen"), F.col("value"))
+    return days.select("ticker", "ds", value.alias("value"), value.isNotNull().alias("observed"))
+
+
+def aligned_panel(quotes: DataFrame, field: str = "adj_close", start=PANEL_START, end=PANEL_END) -> DataFrame:
+    """Prices of every quoted ticker on every weekday between the first and the last quoted one, gaps as null."""
+    panel = price_panel(quotes, field, start, end)
+    days = quoted_days(quotes, start, end)
+    if days is None:
+        return panel.withColumn("observed", F.lit(False))
+    return align_to_weekdays(panel, *days)
 
 
 def drop_incomplete_days(aligned: DataFrame) -> DataFrame:
@@ -132,7 +141,7 @@ def require_no_nulls(df: DataFrame, column: str = "value") -> DataFrame:
 
 def filled_panel(quotes: DataFrame, field: str = "adj_close", start=PANEL_START, end=PANEL_END) -> DataFrame:
     """Aligned and filled panel before splitting: ``ticker, ds, value, observed, fill``."""
-    return fill_gaps(align_to_weekdays(price_panel(quotes, field, start, end)))
+    return fill_gaps(aligned_panel(quotes, field, start, end))
 
 
 def prepare_panel(
@@ -147,15 +156,14 @@ def prepare_panel(
 ) -> DataFrame:
     """Aligned, filled, split, indexed and scaled panel: ``ticker, ds, value, z, split, t``.
 
-    With ``tickers`` the panel, its calendar included, is built from those alone.
+    With ``tickers`` the panel, its calendar included, is built from those alone, and only their quotes are read.
 
     ``strict`` fails the job on a ticker without any value and audits that no
     value is left null in either split.
     """
-    prices = price_panel(quotes, field, start, end)
     if tickers is not None:
-        prices = prices.where(F.col("ticker").isin(tickers))
-    panel = align_to_weekdays(prices)
+        quotes = quotes_of(quotes, tickers)
+    panel = aligned_panel(quotes, field, start, end)
     if strict:
         panel = require_values(panel)
     df = split_and_index(fill_gaps(panel), train_end)

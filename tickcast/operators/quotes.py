@@ -76,6 +76,31 @@ def daily_bars(quotes: DataFrame, columns: list[str], start=None, end=None) -> D
     return _bars(folded.groupBy("ticker", "trade_date").agg(F.max("w").alias("w")), fields)
 
 
+def quotes_of(quotes: DataFrame, tickers: list[str]) -> DataFrame:
+    """Messages of the chosen tickers only, however they are spelt.
+
+    A first pass over the ticker column finds the spellings in use; the result filters on those, so the filter reaches
+    the storage scan and skips the parts of a table that hold none of them.
+    """
+    spellings = quotes.select("ticker").distinct().where(folded_ticker(F.col("ticker")).isin(tickers)).collect()
+    return quotes.where(F.col("ticker").isin([r["ticker"] for r in spellings]))
+
+
+def quoted_days(quotes: DataFrame, start=None, end=None) -> tuple | None:
+    """First and last weekday in ``[start, end)`` with a valid message; None without any.
+
+    Reads tickers and dates alone; each spelling of a ticker is folded once.
+    """
+    raw = quotes.where(is_weekday(F.col("trade_date")))
+    if start is not None:
+        raw = raw.where(F.col("trade_date") >= F.lit(start))
+    if end is not None:
+        raw = raw.where(F.col("trade_date") < F.lit(end))
+    spans = raw.groupBy("ticker").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    days = spans.where(folded_ticker(F.col("ticker")).isNotNull()).agg(F.min("first"), F.max("last")).first()
+    return None if days[0] is None else tuple(days)
+
+
 def distinct_messages(quotes: DataFrame) -> DataFrame:
     """One row per ``quote_id``.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.session import cut_lineage
+
 DATE_FORMAT = "d.MM.yyyy"
 
 
@@ -75,8 +77,18 @@ def _number_text(col, pattern: str):
 
 
 def ticker_blocks(panel: DataFrame, max_tickers: int) -> DataFrame:
-    """Each ticker's place ``_rank`` in alphabetical order and its ``block``; only the distinct names are sorted."""
-    ranked = panel.select("ticker").distinct().withColumn("_rank", F.row_number().over(Window.orderBy("ticker")) - 1)
+    """Each ticker's place ``_rank`` in alphabetical order and its ``block``.
+
+    The distinct names are sorted in parts, each a range of names; a name's place is its place within its part behind
+    the names of all parts before.
+    """
+    names = panel.select("ticker").distinct().repartitionByRange("ticker")
+    names = cut_lineage(names.select("ticker", F.spark_partition_id().alias("part")))
+    sizes = sorted(map(tuple, names.groupBy("part").count().collect()))  # one row for each part
+    before = [(part, sum(n for _, n in sizes[:i])) for i, (part, _) in enumerate(sizes)]
+    starts = panel.sparkSession.createDataFrame(before, "part int, start bigint")
+    within = F.row_number().over(Window.partitionBy("part").orderBy("ticker")) - 1
+    ranked = names.withColumn("_rank", within).join(F.broadcast(starts), "part").withColumn("_rank", F.col("_rank") + F.col("start"))
     return ranked.select("ticker", F.floor(F.col("_rank") / max_tickers).cast("int").alias("block"), F.col("_rank"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickcast.operators import quotes as q
 from tickcast.operators.panel import PANEL_END, PANEL_START, price_panel
 from tickcast.session import work_dir
-from tickcast.sources import read_quotes
+from tickcast.sources import read_quotes, table_path
 from tickcast.sources.sinks import write_parquet
 from tickcast.plans.sql_common import FOLD_TICKER, VALID_QUOTES, WINNING_BARS, nan_null
 
@@ -69,6 +69,16 @@ SELECT reason, count(DISTINCT quote_id) AS n_rows FROM judged GROUP BY reason
 """
 
 
+def sort_quotes_by_ticker(spark: SparkSession, data_dir: str, out_dir: str, files: int = 200) -> DataFrame:
+    """Write the quote feed sorted by ticker and date to ``<out_dir>/quotes.parquet`` and return the stored table.
+
+    Every job also runs on this copy. Jobs for chosen tickers or dates then skip the files that hold none of them; a
+    ticker with many rows spans several files, each with a range of its dates.
+    """
+    quotes = read_quotes(spark, data_dir).repartitionByRange(files, "ticker", "trade_date")
+    return write_parquet(quotes.sortWithinPartitions("ticker", "trade_date"), table_path(out_dir, "quotes"))
+
+
 def build_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long panel of the winning adjusted close per ticker and weekday of 2010-01-01 to 2019-12-31 (exclusive)."""
     panel = price_panel(read_quotes(spark, data_dir), "adj_close", PANEL_START, PANEL_END)

@@ -18,6 +18,7 @@ from tickcast.functions import MODEL_ORDER, minmax_inverse, point_accuracy
 from tickcast.models import additive, arima, lstm, trees
 from tickcast.operators import metrics as m
 from tickcast.operators.calendar import future_weekdays
+from tickcast.operators.forecasts import paired_by_step
 from tickcast.operators.panel import PANEL_END, prepare_panel
 from tickcast.operators.reports import MODEL_COLUMNS
 from tickcast.plans.autoregressive import ORDER, holdout_forecast, holdout_models
@@ -127,7 +128,7 @@ def fit_lstm(spark: SparkSession, data_dir: str, epochs: int = lstm.EPOCHS) -> D
 
 def _lstm_forecast(prepared: DataFrame, source: str, epochs: int) -> DataFrame:
     steps = lstm.forecast(lstm.fit(prepared, epochs), prepared, source)
-    return _test_steps(prepared).join(steps, ["ticker", "step"]).select("ticker", "step", "ds", "z", "yhat")
+    return paired_by_step(steps, _test_steps(prepared)).select("ticker", "step", "ds", "z", "yhat")
 
 
 def forecast_lstm(spark: SparkSession, data_dir: str, source: str = "recursive", epochs: int = lstm.EPOCHS) -> DataFrame:

@@ -181,7 +181,7 @@ SELECT exchange, ds, CAST(row_number() OVER (PARTITION BY exchange ORDER BY ds)
 
 def complete_days_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday panel before filling, cut to the days on which every ticker has a price."""
-    aligned = P.align_to_weekdays(P.price_panel(read_quotes(spark, data_dir)))
+    aligned = P.aligned_panel(read_quotes(spark, data_dir))
     return P.drop_incomplete_days(aligned).select("ticker", "ds", "value")
 
 
@@ -254,7 +254,7 @@ def wide_price_panel(spark: SparkSession, data_dir: str, column: str = "value",
     ``tickers`` names the places of ``prices``; blocks hold ``max_tickers`` tickers in alphabetical order, so the
     layout is the same for ten tickers and for a million.
     """
-    return wide_blocks(prepared_panel(spark, data_dir), column, max_tickers)
+    return wide_blocks(stored_panel(spark, data_dir), column, max_tickers)
 
 
 def export_panel_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -265,7 +265,7 @@ def export_panel_sheets(spark: SparkSession, data_dir: str, out_dir: str | None
     that ``ingest_panel_sheets`` reads.
     """
     out_dir = out_dir or work_dir(spark, "export_panel_sheets")
-    lines = panel_sheet_lines(prepared_panel(spark, data_dir))
+    lines = panel_sheet_lines(stored_panel(spark, data_dir))
     (
         lines.repartition("sheet")
         .sortWithinPartitions("sheet", "line_no")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickcast.functions import minmax_scale, point_accuracy, unit_range_inverse
+from tickcast.functions import is_weekday, minmax_scale, point_accuracy, unit_range_inverse
 from tickcast.operators import forecasts as fc
 from tickcast.operators import metrics as m
 from tickcast.operators import reports as r
+from tickcast.operators.quotes import quotes_of
 from tickcast.plans.sql_common import FORECAST_PAIRS, WINNING_FORECASTS
 from tickcast.session import cut_lineage, work_dir
 from tickcast.sources import read_forecasts, read_quotes
@@ -310,6 +313,47 @@ SELECT run_label, CAST(row_number() OVER (PARTITION BY run_label ORDER BY ticker
 FROM txt"""
 
 
+REPORT_TICKERS = ["NFWRO", "QVX", "LWHZD", "IZTFQ", "BKDBH"]
+
+
+def watchlist_report(
+    spark: SparkSession,
+    data_dir: str,
+    tickers: list[str] = REPORT_TICKERS,
+    start: dt.date = dt.date(2019, 1, 1),
+    end: dt.date = dt.date(2019, 12, 30),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The detail report for a list of tickers in the list's order, without incomplete forecasts.
+
+    A run's forecasts for a ticker are held back, all four models of them, if any model misses a weekday from ``start``
+    to ``end``; a null forecast is not a missing one. The report is stored in ``<out_dir>/report`` and returned;
+    ``<out_dir>/held_back`` names the run, ticker, model and number of missing days of what was held back. Only the
+    listed tickers' prices are read.
+    """
+    out_dir = out_dir or work_dir(spark, "watchlist_report")
+    wanted = F.col("ticker").isin(tickers)
+    submissions = fc.winning_submissions(read_forecasts(spark, data_dir).where(wanted))
+    held_back = write_parquet(fc.missing_days(submissions, start, end).where("missing_days > 0"), f"{out_dir}/held_back")
+    days = F.col("target_date").between(start, end) & is_weekday(F.col("target_date"))
+    complete = submissions.where(days).join(held_back, ["run_label", "ticker"], "left_anti")
+    pairs = fc.with_actuals(complete, fc.priced_bars(quotes_of(read_quotes(spark, data_dir), tickers)))
+    report = r.with_positions(r.detail_report(pairs), F.col("ds"), tickers)
+    return write_parquet(report.select("run_label", "pos", *report.columns[1:-1]), f"{out_dir}/report")
+
+
+WATCHLIST_REPORT_SQL = f"""WITH {DETAIL_REPORT_CTE},
+listed AS (SELECT unnest({REPORT_TICKERS}) AS ticker, unnest(range({len(REPORT_TICKERS)})) AS place),
+days AS (SELECT CAST(d AS DATE) AS ds FROM range(DATE '2019-01-01', DATE '2019-12-31', INTERVAL 1 DAY) r(d) WHERE isodow(d) <= 5),
+complete AS (
+  SELECT run_label, ticker FROM pairs JOIN days ON ds = target_date
+  GROUP BY run_label, ticker HAVING count(DISTINCT (model, ds)) = 4 * (SELECT count(*) FROM days)
+)
+SELECT run_label, CAST(row_number() OVER (PARTITION BY run_label ORDER BY place, ds) AS INTEGER) AS pos, ticker, ds, actual,
+       arima, xgboost, prophet, lstm, acc_arima, acc_xgboost, acc_prophet, acc_lstm
+FROM acc JOIN days USING (ds) JOIN listed USING (ticker) JOIN complete USING (run_label, ticker)"""
+
+
 def read_saved_report(spark: SparkSession, out_dir: str, run_label: str | None = None, ticker: str | None = None) -> DataFrame:
     """Reports saved by :func:`detail_report_text`: all of them, or those of one run, one ticker or both."""
     saved = read_csv(spark, out_dir, TEXT_REPORT_SCHEMA, sep=";")

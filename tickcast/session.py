@@ -32,9 +32,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and return the reloaded frame."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as Parquet to the shared checkpoint folder and return the stored table.
+
+    Later steps read only the columns they need and know the table's size, and a lost executor costs no more than its
+    running tasks.
+    """
+    path = work_dir(df.sparkSession, "steps")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread_groups(df: DataFrame, key: str) -> DataFrame:

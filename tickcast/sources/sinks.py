@@ -10,10 +10,11 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     """Write ``df`` as Parquet and return the stored table, with the column types of ``df``.
 
     With ``partition_by`` only the partitions that ``df`` holds are replaced; others, such as earlier runs, stay.
+    Without it the path must be new.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

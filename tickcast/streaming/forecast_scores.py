@@ -18,7 +18,7 @@ from tickcast.operators import metrics as m
 from tickcast.operators.forecasts import counted_pairs, priced_bars, with_actuals
 from tickcast.operators.upsert import StoredTable, batch_name
 from tickcast.plans.deliveries import forecast_batch_rows, forecast_table
-from tickcast.sources.sinks import write_parquet
+from tickcast.session import cut_lineage
 from tickcast.sources.tables import FORECASTS_SCHEMA
 
 GROUP = ["run_label", "ticker", "model"]
@@ -59,7 +59,7 @@ def run_forecast_score_stream(
     spark: SparkSession, source_dir: str, quotes: DataFrame, out_dir: str, files_per_trigger: int = 1
 ) -> StoredTable:
     """Drain the submissions in ``source_dir``, keeping ``<out_dir>/metrics`` current, and stop."""
-    bars = write_parquet(priced_bars(quotes), f"{out_dir}/priced_bars")
+    bars = cut_lineage(priced_bars(quotes))
     subs_table = forecast_table(spark, f"{out_dir}/submissions")
     metrics = metric_table(spark, f"{out_dir}/metrics")
     stream = spark.readStream.schema(FORECASTS_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
