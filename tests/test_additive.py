@@ -33,6 +33,33 @@ def test_recovers_trend_and_wave(spark):
     assert abs(row.beta_yearly[0] * row.y_scale - 0.15) < 0.02
 
 
+def random_series(seed, n=900, hinges=25):
+    """A made-up price-like series and its design matrix."""
+    rng = np.random.default_rng(seed)
+    t = np.linspace(0, 1, n)[:, None]
+    changes = np.maximum(0, t - np.linspace(0.03, 0.8, hinges))
+    angles = 2 * math.pi * np.arange(1, 14) * t * 3
+    y = np.cumsum(rng.standard_normal(n))
+    return np.hstack([np.ones_like(t), t, changes, np.sin(angles), np.cos(angles)]), y / np.abs(y).max()
+
+
+def test_coefficients_are_optimal_and_idle_slope_changes_zero():
+    for seed, n in ((0, 900), (1, 900), (2, 60), (3, 12), (4, 2)):
+        x, y = random_series(seed, n)
+        theta, sigma, converged = additive.fit_design(x, y, 25)
+        assert converged
+        ridge = np.full(x.shape[1], 1 / additive.SEASON_SCALE**2)
+        ridge[:2], ridge[2:27] = 1 / additive.TREND_SCALE**2, 0
+        slope = (x.T @ (y - x @ theta)) / sigma**2 - ridge * theta
+        slope, weight = slope * sigma**2, sigma**2 / additive.CHANGE_SCALE
+        delta, pull = theta[2:27], slope[2:27]
+        assert np.abs(np.delete(slope, range(2, 27))).max() < 1e-8
+        assert np.abs(pull - weight * np.sign(delta))[delta != 0].max(initial=0) < 1e-8 and np.abs(pull).max() < weight + 1e-8
+        assert (delta == 0).any()
+        rss = np.sum((y - x @ theta) ** 2)
+        assert abs(-n / sigma + rss / sigma**3 - sigma / additive.NOISE_SCALE**2) * sigma**3 < 1e-8 or sigma <= 1.1e-6
+
+
 def test_features_match_sql(spark, sf001):
     assert_same(M.additive_features(spark, sf001), sf001, M.ADDITIVE_FEATURES_SQL)
 
