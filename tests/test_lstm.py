@@ -1,5 +1,7 @@
 """The LSTM's gradients match finite differences, its loss falls, and forecasts have the promised shape."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 
@@ -69,3 +71,32 @@ def test_forecast_jobs_cover_the_test_year(spark, sf0001):
     scores = M.lstm_train_tail_backtest(spark, sf0001).toPandas()
     assert (scores.rmse**2 - scores.mse).abs().max() < 1e-12
     assert (scores.mae <= scores.rmse + 1e-12).all()
+
+
+def test_training_in_slices_ends_with_the_same_weights(spark, tmp_path):
+    days = [dt.date(2018, 1, 1) + dt.timedelta(i) for i in range(130)]
+    rows = [(t, d, float(np.sin(i / (5 + k))), "train") for k, t in enumerate(("AAA", "BBB")) for i, d in enumerate(days)]
+    rows += [("FEW", d, 0.5, "train") for d in days[:10]]
+    panel = spark.createDataFrame(rows, "ticker string, ds date, z double, split string")
+    whole = {r["ticker"]: r for r in lstm.fit(panel, epochs=5).collect()}
+    lstm.fit_in_slices(panel, 2, str(tmp_path), slice_epochs=2)
+    (tmp_path / "epochs_00004_0").mkdir()  # a run that stopped before this slice was whole
+    resumed = {r["ticker"]: r for r in lstm.fit_in_slices(panel, 5, str(tmp_path), slice_epochs=2).collect()}
+    assert (tmp_path / "epochs_00004_1").exists() and not (tmp_path / "epochs_00002_1").exists()
+    for ticker, row in resumed.items():
+        assert row.asDict() == whole[ticker].asDict()
+    assert resumed["FEW"]["W1"] is None and len(resumed["AAA"]["loss"]) == 5
+
+
+def test_only_the_lstm_differs_between_trainings(spark, tmp_path):
+    days = [dt.date(2018, 9, 3) + dt.timedelta(i) for i in range(180)]
+    days = [d for d in days if d.weekday() < 5]
+    walk = 50 + np.cumsum(np.random.default_rng(6).standard_normal((len(days), 2)), axis=0)
+    published = dt.datetime(2019, 6, 1)
+    rows = [(2 * i + k, t, d, float(walk[i, k]), 0, published) for i, d in enumerate(days) for k, t in enumerate(("AAA", "BBB"))]
+    table = spark.createDataFrame(rows, "quote_id long, ticker string, trade_date date, adj_close double, revision int, published_at timestamp")
+    table.write.parquet(str(tmp_path / "quotes.parquet"))
+    found = M.lstm_epochs_sensitivity(spark, str(tmp_path), epochs=(1, 3), slice_epochs=2).toPandas().set_index(["epochs", "ticker", "model"])
+    assert found.index.is_unique and len(found) == 2 * 2 * 4 and found.notna().all(axis=None)
+    same = (found.loc[1].sort_index() == found.loc[3].sort_index()).all(axis=1)
+    assert (same == (same.index.get_level_values("model") != "LSTM")).all()

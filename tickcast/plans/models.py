@@ -153,16 +153,23 @@ def holdout_forecasts(prepared: DataFrame, epochs: int = lstm.EPOCHS) -> DataFra
     ``prepared`` should be a stored panel, since every model reads it. Series without training or test rows, and
     models that cannot be fitted, add no rows or rows with a null forecast.
     """
+    usable = _with_both_splits(prepared)
+    return cut_lineage(_named_forecasts(_models_without_weights(usable) | {"LSTM": _lstm_forecast(usable, "recursive", epochs)}))
+
+
+def _with_both_splits(prepared: DataFrame) -> DataFrame:
+    """The tickers that have both training and test rows."""
     lengths = prepared.groupBy("ticker").agg(F.count_if(F.expr("split = 'train'")).alias("n_train"), F.count_if(F.expr("split = 'test'")).alias("n_test"))
-    usable = prepared.join(lengths.where("n_train > 0 and n_test > 0"), "ticker", "left_semi")
-    branches = {
-        "ARIMA": holdout_forecast(usable, ORDER),
-        "XGBoost": _tree_forecast(usable),
-        "Prophet": _additive_forecast(usable),
-        "LSTM": _lstm_forecast(usable, "recursive", epochs),
-    }
-    named = [df.select("ticker", "ds", F.lit(name).alias("model"), "z", "yhat") for name, df in branches.items()]
-    return cut_lineage(reduce(DataFrame.union, named))
+    return prepared.join(lengths.where("n_train > 0 and n_test > 0"), "ticker", "left_semi")
+
+
+def _models_without_weights(usable: DataFrame) -> dict[str, DataFrame]:
+    """Forecasts of the three models that are fitted anew each time."""
+    return {"ARIMA": holdout_forecast(usable, ORDER), "XGBoost": _tree_forecast(usable), "Prophet": _additive_forecast(usable)}
+
+
+def _named_forecasts(branches: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [df.select("ticker", "ds", F.lit(name).alias("model"), "z", "yhat") for name, df in branches.items()])
 
 
 def score_holdout(prepared: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -214,6 +221,31 @@ def watchlist_backtest(
     return scored.fillna(0, ["n"])
 
 
+def lstm_epochs_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: tuple[int, ...] = (1, 100),
+    slice_epochs: int = 10,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """The four-model backtest with the LSTM trained for each number of ``epochs``, all else equal.
+
+    A longer training goes on from the shorter one before it. Training is stored in ``models_dir`` every
+    ``slice_epochs`` epochs; called again with the same folder, a stopped run goes on from there.
+    """
+    models_dir = models_dir or work_dir(spark, "lstm_epochs")
+    prepared = stored_panel(spark, data_dir)
+    usable = _with_both_splits(prepared)
+    others = cut_lineage(_named_forecasts(_models_without_weights(usable)))
+    results = []
+    for n in sorted(epochs):
+        steps = lstm.forecast(lstm.fit_in_slices(usable, n, models_dir, slice_epochs), usable)
+        own = paired_by_step(steps, _test_steps(usable))
+        scored = score_holdout(prepared, others.union(_named_forecasts({"LSTM": own})))
+        results.append(scored.select(F.lit(n).alias("epochs"), *scored.columns))
+    return reduce(DataFrame.union, results)
+
+
 def run_forecast_study(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_at: dt.datetime | None = None, epochs: int = lstm.EPOCHS
 ) -> DataFrame:

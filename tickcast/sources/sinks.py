@@ -19,6 +19,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def finished_attempt(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """Where a table written by an earlier run lies whole, and True; else a free place for a new attempt, and False.
+
+    An attempt that was stopped half-way stays where it is, beside the next one.
+    """
+    attempt = 0
+    while True:
+        place = f"{path}_{attempt}"
+        folder = spark._jvm.org.apache.hadoop.fs.Path(place)
+        files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return place, False
+        if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{place}/_SUCCESS")):
+            return place, True
+        attempt += 1
+
+
 def read_csv(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
     """Read delimited text that has a header line, with an explicit schema."""
     return spark.read.schema(schema).option("header", True).option("sep", sep).csv(path)
