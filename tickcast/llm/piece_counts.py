@@ -33,7 +33,11 @@ _PRE_TOKEN = re.compile(" *[^ ]+| +")
 
 
 def pre_tokens(text: str) -> list[str]:
-    """The text's pre-tokens, each without its first space; the model puts a space before a text, so do we."""
+    """The text's pre-tokens, each without its first space; the model puts a space before a text, so do we.
+
+    The model writes spaces as U+2581 and takes that character in a text for a space.
+    """
+    text = text.replace("\u2581", " ")
     if "  " in text or text[:1] == " " or text[-1:] == " ":
         return [t[1:] for t in _PRE_TOKEN.findall(f" {text}")]
     return text.split(" ") if text else []
