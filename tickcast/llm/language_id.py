@@ -23,7 +23,6 @@ FILTERS = 16  # per width
 
 # Training windows per language, one from each of so many documents, and languages told apart (the most frequent).
 SAMPLE_PER_LANGUAGE = 1_500
-MOST_LANGUAGES = 200
 
 UNDETERMINED = "und"
 
@@ -124,10 +123,10 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed
     """Train on the rows of ``docs`` that have a ``text`` and a ``lang``; None if there are none.
 
     Each training document, chosen by a hash of its text, gives one window from a random place, so the sample is
-    bounded by ``per_language`` windows for each of the ``MOST_LANGUAGES`` most frequent languages.
+    bounded by ``per_language`` windows for each language.
     """
     known = docs.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = known.groupBy("lang").count().collect()
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, per_language / r["count"]))])
