@@ -30,6 +30,7 @@ ANCHOR = 24  # bytes
 TASK_BYTES = 4 << 20  # corpus text for each group of anchors; their segments take about as much
 FILTER_BITS = 1 << 27  # for anchors that occur more than once
 COMMON = 1_000  # segments; windows of anchors with more are counted one by one
+WINDOWS_AT_ONCE = 500_000  # distinct ones that a task holds before it hands their counts on
 CORE_STEP = 20  # neighbouring windows that are looked up by the bytes they share, before they are counted
 
 SEGMENT = np.dtype([
@@ -219,16 +220,28 @@ def common_spans(keyed: DataFrame, length: int, keep_first: bool, common: Broadc
             yield data, at, anchors, doc[row + text], text_hash[row + text], at - offsets[text]
             row += len(offsets) - 1
 
+    def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+        """One entry for each distinct window: its lowest place and its number."""
+        anchors, hashes, doc, text_hash, place, n = map(np.concatenate, zip(*parts))
+        order = np.lexsort((place, text_hash, doc, hashes, anchors))
+        new = np.ones(len(order), bool)
+        new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
+        total = np.add.reduceat(n[order], np.flatnonzero(new)) if len(order) else n
+        return *(x[order[new]] for x in (anchors, hashes, doc, text_hash, place)), total
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, fresh = [], 0
         for batch in batches:
             for data, at, anchors, doc, text_hash, place in candidates(batch):
                 hashes = run_hashes(data, at, at + length)
-                order = np.lexsort((place, text_hash, doc, hashes, anchors))
-                new = np.ones(len(order), bool)
-                new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (anchors[order][1:] != anchors[order][:-1])
-                n = np.diff(np.append(np.flatnonzero(new), len(order)))
-                columns = (x[order[new]] for x in (anchors.view(np.int64), hashes.view(np.int64), doc, text_hash, place))
-                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(n)], ["anchor", "hash", "doc", "text_hash", "at", "n"])
+                held.append(merged([(anchors.view(np.int64), hashes.view(np.int64), doc, text_hash, place, np.ones(len(at), np.int64))]))
+                fresh += len(held[-1][0])
+                if fresh >= WINDOWS_AT_ONCE:
+                    held, fresh = [merged(held)], 0
+                    if len(held[0][0]) >= WINDOWS_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, held.pop())], ["anchor", "hash", "doc", "text_hash", "at", "n"])
+        if held:
+            yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], ["anchor", "hash", "doc", "text_hash", "at", "n"])
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
