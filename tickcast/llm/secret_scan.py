@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -57,40 +58,64 @@ def literal_score(value: str) -> float:
     return bits / 4 * (0.4 + 0.2 * kinds)
 
 
+def holds_credentials(name: str) -> bool:
+    """Whether a word of the name alone says that it holds a credential."""
+    return any(SENSITIVE.get(w.lower(), 0.0) >= 1 for w in _WORDS.findall(name))
+
+
+def is_chosen_password(value: str, quoted: bool) -> bool:
+    """Whether a literal may be a password that a person chose: words and spaces count in quotes, else a digit must."""
+    if len(value) < ASSIGN_LEAST or PLACEHOLDER.search(value):
+        return False
+    return quoted or bool(re.search("[0-9]", value) and re.search("[A-Za-z]", value))
+
+
 def assigned_literals(text: str) -> Iterator[tuple[int, int]]:
     """Places of literals that reach a sensitive name, directly or through names assigned to each other.
 
-    A literal's score is its own look times the most sensitive name that it reaches.
+    A literal counts by its own look and the most sensitive name that it reaches. Under a name that says by itself that
+    it holds a credential, anything but a placeholder counts.
     """
-    literals: dict[str, list[tuple[int, int, str]]] = defaultdict(list)
-    users: dict[str, set[str]] = defaultdict(set)
+    literals: dict[str, list[tuple[int, int, str, bool]]] = defaultdict(list)
+    sources: dict[str, set[str]] = defaultdict(set)
     for m in _ASSIGNMENT.finditer(text):
         name = m[1]
         for p in _PARTS.finditer(text, m.start(2), m.end(2)):
             group = p.lastindex
-            literals[name].append((p.start(group), p.end(group), p[group]))
+            literals[name].append((p.start(group), p.end(group), p[group], group < 3))
             if group == 3:
-                users[p[group]].add(name)
-    for name, found in literals.items():
-        reached, todo = {name}, [name]
+                sources[name].add(p[group])
+    # The most sensitive name goes first and marks all names that flow into it, so each name is visited once.
+    reached: dict[str, tuple[bool, float]] = {}
+    for rank, name in sorted(((holds_credentials(n), name_score(n)), n) for n in literals)[::-1]:
+        todo = [name]
         while todo:
-            new = users.get(todo.pop(), set()) - reached
-            reached |= new
-            todo += new
-        sensitivity = max(map(name_score, reached))
-        if sensitivity >= 0.8:
-            for start, end, value in found:
-                if value not in literals and min(sensitivity, 1.5) + literal_score(value) >= 1 + LEAST_SCORE / 2:
+            if (source := todo.pop()) not in reached:
+                reached[source] = rank
+                todo += sources.get(source, ())
+    for name, found in literals.items():
+        certain, sensitivity = reached[name]
+        if certain or sensitivity >= 0.8:
+            for start, end, value, quoted in found:
+                likely = min(sensitivity, 1.5) + literal_score(value) >= 1 + LEAST_SCORE / 2
+                if value not in literals and (likely or certain and is_chosen_password(value, quoted)):
                     yield start, end
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
-    """Sorted (start, kind, end) of every secret, in code points with the end excluded; kinds index ``KINDS``."""
+    """Sorted (start, kind, end) of every secret, in code points with the end excluded; kinds index ``KINDS``.
+
+    A literal that lies within a span of the first kind is not listed again.
+    """
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGN_LEAST]
+    assigned = list(spans)
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if "=" in text or ":" in text:
-        spans += {(start, 3, end) for start, end in assigned_literals(text)}
+        for start, end in set(assigned_literals(text)):
+            before = bisect_right(assigned, (start, 3)) - 1
+            if before < 0 or assigned[before][2] < end:
+                spans.append((start, 3, end))
     return sorted(spans)
 
 
