@@ -1,16 +1,15 @@
 """SimHash near-duplicates: 64-bit fingerprints of word shingles, linked when few bits differ.
 
-Exact copies share a fingerprint and are folded before any comparison. The distinct fingerprints are then searched in
-vantage-point trees. A tree over whole fingerprints cannot prune here, because unrelated fingerprints all lie about 32
-bits apart; so the bits are cut into one stripe more than the number of bits that may differ. Two linked fingerprints
-agree on at least one whole stripe and therefore meet in the shard of that stripe's value. Within a shard a
-vantage-point tree splits the fingerprints by Hamming distance, and the triangle bound decides which branches a
-neighbourhood can reach; fingerprints near a border are searched in both branches.
+Exact copies share a fingerprint and are folded before any comparison. The bits of the distinct fingerprints are cut into
+two stripes more than the number of bits that may differ, so two linked fingerprints agree on at least two whole stripes
+and meet in the shard of those stripes' values. Each shard is a vantage-point tree: every node parts its fingerprints by
+their Hamming distance from one of them, and the triangle bound decides which branches a neighbourhood can reach. A
+fingerprint near the border is looked for in both branches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +18,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.llm.components import connected_components
-from tickcast.llm.large_groups import meet_in_groups
+from tickcast.llm.large_groups import group_starts, meet_in_groups
 from tickcast.llm.stored import stored
 from tickcast.llm.text_bytes import LOWER
 
 SEED = 42
+LEAF = 64
+FEW = 8
+
+# A fingerprint with more copies than this gets its group from a broadcast table, not from one task of a shuffle.
+MANY_COPIES = 10_000
 
 
 def fingerprint_of(text: bytes, shingle: int) -> int:
@@ -56,43 +60,79 @@ def simhash(text: Column, shingle: int = 4) -> Column:
     return fingerprint(text)
 
 
-def flooded(prints: np.ndarray, most: int, at: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-    """Links among the positions ``at``: each reached fingerprint is taken out, so dense groups shrink at once."""
-    while len(at) > 1:
-        root, at = at[0], at[1:]
-        todo = [root]
-        while todo and len(at):
-            near = np.bitwise_count(prints[at] ^ prints[todo.pop()]) <= most
-            if near.any():
-                yield at[near], root
-                todo += at[near].tolist()
-                at = at[~near]
+def joined(close: np.ndarray) -> np.ndarray:
+    """For each column of a boolean matrix, the first column that shared rows lead to."""
+    reach = (close.T.astype(np.float32) @ close > 0) | np.eye(close.shape[1], dtype=bool)
+    while (further := reach.astype(np.float32) @ reach > 0).sum() > reach.sum():
+        reach = further
+    return reach.argmax(axis=1)
 
 
-def tree_links(prints: np.ndarray, most: int, leaf: int = 256) -> Iterator[tuple[np.ndarray, int]]:
-    """Links that connect the same fingerprints as all pairs within ``most`` bits do: (positions, position) each time.
+def tree_groups(prints: np.ndarray, most: int, side: np.ndarray | None = None) -> tuple[np.ndarray, int]:
+    """Lowest position that links within ``most`` bits reach from each position, and how many pairs were compared.
 
-    A node's vantage point is its first fingerprint and its radius the one with the fewest fingerprints just beyond.
-    By the triangle bound two linked fingerprints on either side of the radius both lie within the radius plus
-    ``most``; the inner branch takes that border too, so every linked pair stays together in some branch. Where no
-    radius has a thin border, the node is searched as a whole.
+    ``prints`` are distinct. With ``side``, a boolean for each, only links between the two sides count. The tree holds
+    one side, and the other, or else every fingerprint, is looked up in it. All look-ups descend together: a node hands
+    to each branch those that the triangle bound cannot rule out.
     """
-    todo = [np.arange(len(prints))]
+    group = np.arange(len(prints))
+    whole = side is None or not side.any()
+    todo = [(group, group) if whole else (np.flatnonzero(~side), np.flatnonzero(side))]
+    compared = 0
     while todo:
-        at = todo.pop()
-        if len(at) <= leaf:
-            if (np.bitwise_count(prints[at][:, None] ^ prints[at]) <= most).sum() > len(at):
-                yield from flooded(prints, most, at)
+        held, asked = todo.pop()
+        if not len(held) or not len(asked):
             continue
-        away = np.bitwise_count(prints[at] ^ prints[at[0]])
-        inside = np.cumsum(np.bincount(away, minlength=65 + most))
-        border = inside[most:] - inside[:-most] if most else np.zeros(65, int)
-        small = np.minimum(inside[:65], len(at) - inside[:65]) < len(at) // 8
-        radius = int(np.argmin(np.where(small, len(at), border[:65])))
-        if small[radius] or border[radius] > len(at) // 16:  # else both branches are smaller
-            yield from flooded(prints, most, at)
-        else:
-            todo += [at[away <= radius + most], at[away > radius]]
+        if len(held) > LEAF:
+            away = np.bitwise_count(prints[held] ^ prints[held[0]]).astype(int)
+            within = np.cumsum(np.bincount(away, minlength=65))
+            radius = int(np.abs(within - len(held) / 2).argmin())
+            if len(held) // 16 < within[radius] < len(held) - len(held) // 16:  # else too many lie equally far away
+                far = np.bitwise_count(prints[asked] ^ prints[held[0]]).astype(int)
+                compared += len(held) + len(asked)
+                todo += [(held[away <= radius], asked[far <= radius + most]), (held[away > radius], asked[far > radius - most])]
+                continue
+        for at in range(0, len(held), LEAF):
+            leaf = held[at : at + LEAF]
+            close = np.bitwise_count(prints[asked][:, None] ^ prints[leaf]) <= most
+            compared += close.size
+            rows = np.flatnonzero(close.sum(axis=1) > whole * np.isin(asked, leaf))  # each meets itself, too
+            if len(rows):
+                close = close[rows]
+                first = joined(close)
+                ends = np.concatenate([asked[rows], leaf])
+                heads = np.concatenate([first[close.argmax(axis=1)], first])
+                for head in np.unique(heads[: len(rows)]):
+                    met = np.unique(group[ends[heads == head]])
+                    if len(met) > 1:
+                        group[np.isin(group, met)] = met[0]
+    return group, compared
+
+
+def shard_links(table: pa.Table, most: int) -> pa.Table:
+    """Links that connect what pairs within ``most`` bits connect in each of a table's shards.
+
+    Most shards hold a few fingerprints; these are compared with their neighbours in the table, all shards at once.
+    """
+    signed, side = table["fingerprint"].to_numpy(), table["side"].to_numpy() > 0
+    prints = signed.view(np.uint64)
+    starts = group_starts(table, "shard")
+    sizes = np.diff(starts, append=len(table))
+    shard = np.repeat(np.arange(len(starts)), sizes)
+    few = np.flatnonzero(np.repeat((sizes <= FEW) & (sizes > 1), sizes))
+    parted = np.logical_or.reduceat(side, starts)[shard] if len(starts) else side
+    found = []
+    for step in range(1, FEW):
+        a, b = few[:-step], few[step:]
+        near = (shard[a] == shard[b]) & (np.bitwise_count(prints[a] ^ prints[b]) <= most) & ((side[a] != side[b]) | ~parted[a])
+        found.append((a[near], b[near]))
+    for i in np.flatnonzero(sizes > FEW):
+        own = slice(starts[i], starts[i] + sizes[i])
+        group, _ = tree_groups(prints[own], most, side[own])
+        linked = np.flatnonzero(group != np.arange(len(group)))
+        found.append((starts[i] + linked, starts[i] + group[linked]))
+    a, b = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"a": signed[a], "b": signed[b]})
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
@@ -103,29 +143,35 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> Da
     component unless no row in it has an id; then it is null. Rows without words have fingerprint zero.
     """
     prints = stored(docs.select("doc_id", simhash(F.col("text"), shingle).alias("fingerprint")), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    stripes = most_bits + 1
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = stored(distinct, "distinct-fingerprints")
+    stripes = most_bits + 2
     edges = [64 * i // stripes for i in range(stripes + 1)]
+    bits = [F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << b - a) - 1) for a, b in zip(edges, edges[1:])]
+    # Each pair of stripes, with its number on top, so that shards of different pairs stay apart.
     shards = F.array(*[
-        F.shiftrightunsigned("fingerprint", a).bitwiseAND((1 << b - a) - 1) * stripes + i
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))
+        F.shiftleft(F.lit(n).cast("bigint"), 56).bitwiseXOR(F.shiftleft(bits[i], edges[j + 1] - edges[j])).bitwiseXOR(bits[j])
+        for n, (i, j) in enumerate(combinations(range(stripes), 2))
     ])
 
-    def compare(shard: pa.Table) -> pa.Table:
-        prints = shard["fingerprint"].to_numpy().view(np.uint64)
-        found = [(prints[near], np.full(len(near), prints[root])) for near, root in tree_links(prints, most_bits)]
-        near, root = (np.concatenate(x) for x in zip(*found)) if found else (prints[:0], prints[:0])
-        return pa.table({"a": near.view(np.int64), "b": root.view(np.int64)})
+    def compare(table: pa.Table) -> pa.Table:
+        return shard_links(table, most_bits)
 
     sharded = distinct.select("fingerprint", F.explode(shards).alias("shard"))
-    links = meet_in_groups(sharded, "shard", "fingerprint", compare, "a bigint, b bigint")
+    links = meet_in_groups(sharded, "shard", "fingerprint", compare, "a bigint, b bigint", several=True)
     linked = connected_components(links).withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = linked.join(lowest, "component").select("fingerprint", "component_id")
     named = distinct.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id"), (F.col("copies") > MANY_COPIES).alias("common")
+    )
+    named = stored(named, "fingerprint-groups")
+    # At most one row for every MANY_COPIES documents.
+    common = F.broadcast(named.where("common"))
+    found = prints.join(common, "fingerprint").union(
+        prints.join(common, "fingerprint", "left_anti").join(named.where("not common"), "fingerprint")
     )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def hex_digits(fingerprint: Column) -> Column:
