@@ -2,7 +2,8 @@
 
 A document's terms are its distinct words and word beginnings, hashed into a fixed number of buckets. Each bucket has a
 weight of its own and a short vector; the products of the vectors weigh pairs of terms, such as an insult next to a
-group of people, which single weights miss.
+group of people, which single weights miss. All terms take part. Those that tell the classes apart by themselves count
+in full; the others of a document share the weight of one, so that long documents measure as short ones do.
 """
 
 from __future__ import annotations
@@ -37,10 +38,7 @@ def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def telling_terms(documents: list[np.ndarray], labels: np.ndarray, deviations: float = 4.0) -> np.ndarray:
-    """Which buckets occur in the two classes' documents at rates that chance does not explain, as booleans.
-
-    The thousands of ordinary terms of a long text would otherwise add up to more than one telling word.
-    """
+    """Which buckets occur in the two classes' documents at rates that chance does not explain, as booleans."""
     rates, sizes = [], []
     for label in (0, 1):
         own = [d for d, y in zip(documents, labels) if y == label]
@@ -56,25 +54,28 @@ class FactorizationMachine:
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
         self.bias = 0.0
+        self.telling = np.zeros(BUCKETS, bool)
         self.table = np.zeros((BUCKETS, 1 + FACTORS), np.float32)
-        self.table[:, 1:] = rng.normal(0, 0.01, (BUCKETS, FACTORS))
+        self.table[:, 1:] = rng.normal(0, 0.1, (BUCKETS, FACTORS))
+
+    def scaled(self, text_of: np.ndarray, buckets: np.ndarray, n_texts: int) -> np.ndarray:
+        """How much each term counts: ordinary terms of one text have a root mean square sum of one."""
+        ordinary = ~self.telling[buckets]
+        many = np.bincount(text_of, ordinary, n_texts)
+        return np.where(ordinary, 1 / np.sqrt(np.maximum(many, 1))[text_of], 1.0)
 
     def raw(self, text_of: np.ndarray, buckets: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds of each text, and the sums of its terms' factors; ``text_of`` is sorted."""
-        rows = self.table[buckets].astype(np.float64)
-        sums = np.zeros((n_texts, 1 + 2 * FACTORS))
-        if len(rows):
-            first = np.flatnonzero(np.diff(text_of, prepend=-1))
-            sums[text_of[first]] = np.add.reduceat(np.hstack([rows, rows[:, 1:] ** 2]), first)
-        factors = sums[:, 1 : 1 + FACTORS]
-        return self.bias + sums[:, 0] + (factors**2 - sums[:, 1 + FACTORS :]).sum(axis=1) / 2, factors
-
-    def fit(self, documents: list[np.ndarray], labels: np.ndarray, epochs: int = 8, rate: float = 0.1, seed: int = 5):
-        """AdaGrad on small batches, over the telling terms alone."""
-        telling = telling_terms(documents, labels)
-        documents = [d[telling[d]] for d in documents]
+        """Log odds of each text, and the sums of its terms' factors."""
+        rows = self.table[buckets] * self.scaled(text_of, buckets, n_texts)[:, None]
+        sums = np.stack([np.bincount(text_of, column, n_texts) for column in rows.T], axis=1)
+        squares = np.bincount(text_of, (rows[:, 1:] ** 2).sum(axis=1), n_texts)
+        return self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums[:, 1:]
+
+    def fit(self, documents: list[np.ndarray], labels: np.ndarray, epochs: int = 12, rate: float = 0.1, seed: int = 5):
+        """AdaGrad on small batches."""
+        self.telling = telling_terms(documents, labels)
         rng = np.random.default_rng(seed)
-        power, bias_power = np.full_like(self.table, 1e-2), 1e-2
+        power, bias_power = np.full_like(self.table, 1e-4), 1e-2
         for _ in range(epochs):
             order = rng.permutation(len(documents))
             for at in range(0, len(order), 32):
@@ -83,16 +84,18 @@ class FactorizationMachine:
                 text_of = np.repeat(np.arange(len(chosen)), [len(documents[i]) for i in chosen])
                 raw, factors = self.raw(text_of, buckets, len(chosen))
                 error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[chosen]) / len(chosen)
-                rows = self.table[buckets]
-                slope = np.hstack([np.ones((len(rows), 1)), factors[text_of] - rows[:, 1:]]) * error[text_of, None]
+                scale = self.scaled(text_of, buckets, len(chosen))[:, None]
+                slope = np.hstack([np.ones((len(buckets), 1)), factors[text_of] - self.table[buckets, 1:] * scale])
+                slope *= error[text_of, None] * scale
                 used, place = np.unique(buckets, return_inverse=True)
-                total = np.zeros((len(used), rows.shape[1]))
-                np.add.at(total, place, slope)
+                total = np.stack([np.bincount(place, column, len(used)) for column in slope.T], axis=1)
                 power[used] += total**2
                 self.table[used] -= rate * total / np.sqrt(power[used])
                 bias_power += error.sum() ** 2
                 self.bias -= rate * error.sum() / np.sqrt(bias_power)
-        self.table[~telling] = 0
+        seen = np.zeros(BUCKETS, bool)
+        seen[np.concatenate(documents)] = True
+        self.table[~seen] = 0
         return self
 
 
@@ -100,6 +103,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     """Train on the rows of ``docs`` whose ``doc_id`` has a non-null ``toxic`` in ``labels``; None if there are none.
 
     The sample is bounded by ``per_class`` documents of either class; the bias then makes up for their true shares.
+    A repeated document or label counts as often as it stands there.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     totals = dict(known.groupBy("toxic").count().collect())
@@ -133,7 +137,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
 
 def toxicity(spark: SparkSession, text: Column, model: FactorizationMachine | None) -> Column:
     """Probability (0 to 1) that each whole text is toxic; null and texts without words get what the bias alone says."""
-    shared = spark.sparkContext.broadcast(model)  # five megabytes, whatever the corpus
+    shared = spark.sparkContext.broadcast(model)  # six megabytes, whatever the corpus
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
