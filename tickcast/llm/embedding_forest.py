@@ -21,6 +21,9 @@ from tickcast.llm.stored import stored
 # The trees' splits are chosen on at most this many vectors; all vectors then run through them.
 SAMPLE_ROWS = 20_000
 
+# A vector with more copies than this gets its group from a broadcast table, not from one task of a shuffle.
+MANY_COPIES = 100_000
+
 
 class Forest:
     """Random-projection trees fitted on a sample of unit vectors."""
@@ -59,26 +62,31 @@ class Forest:
                 for i in at.tolist():
                     found[i].append(node)
             elif len(at):
-                along = rows[at] @ self.directions[direction]
+                along = rows[at, : len(self.directions[direction])] @ self.directions[direction][: rows.shape[1]]
                 todo += [(left, at[along <= cut + self.spill]), (right, at[along >= cut - self.spill])]
         return [sorted(f) for f in found]
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
-    """Rows of a list array as unit vectors in double precision; scaling by the largest component first avoids overflow."""
-    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
-    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    """Rows of a list array as unit vectors in double precision; shorter ones are filled up with zeros.
+
+    Scaling by the largest component first avoids overflow.
+    """
+    sizes = vectors.value_lengths().to_numpy()
+    rows = np.zeros((len(vectors), sizes.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def compare_leaf(table: pa.Table, least_cosine: float, block: int = 512) -> pa.Table:
-    """Per vector of one leaf: how many vectors (copies included) it links with, and the lowest that links reach within it.
+    """Per vector of one leaf: how many vectors (copies included) it links with, and the lowest node that links reach within it.
 
     A pair that shares several leaves is counted in the first of them. Each row of links joins the groups of all that it
     names, so chains hold together whatever the order of their ids.
     """
     table = table.combine_chunks()
-    ids, copies, side = (table[c].to_numpy() for c in ("vec_id", "copies", "side"))
+    ids, copies, side = (table[c].to_numpy() for c in ("node", "copies", "side"))
     rows = unit_rows(table["embedding"].combine_chunks())
     leaf = table["leaf"][0].as_py()
     lists = table["leaves"].combine_chunks()
@@ -100,7 +108,7 @@ def compare_leaf(table: pa.Table, least_cosine: float, block: int = 512) -> pa.T
                     lowest[np.isin(lowest, met)] = met[0]
             counts[part] = (close & (earlier[part] @ earlier.T == 0)) @ copies
     linked = (counts > 0) | (lowest != ids)
-    return pa.table({"vec_id": ids[linked], "links": counts[linked], "low": lowest[linked]})
+    return pa.table({"node": ids[linked], "links": counts[linked], "low": lowest[linked]})
 
 
 def near_duplicate_vectors(
@@ -108,51 +116,59 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Columns ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors`` (vec_id, embedding).
 
-    Two vectors link if their cosine is ``least_cosine`` or more. Equal vectors are folded to one before the search and
-    count as links of each other. A vector that is null, empty, all zero or holds a null or non-finite component links
-    with nothing, as do vectors of another length than most. ``component_id`` is the smallest vec_id that links reach.
-    Ids are taken to be unique; a row without an id is returned with no links, unkept.
+    Two vectors link if they are equally long and their cosine is ``least_cosine`` or more. Equal vectors are folded to
+    one before the search and count as links of each other; so do the copies of a repeated row. A vector that is null,
+    empty, all zero or holds a null or non-finite component links with nothing. ``component_id`` is the smallest vec_id
+    that links reach. A row without an id is returned with no links, unkept.
     """
     spark = vectors.sparkSession
     value = F.col("embedding").cast("array<double>")
     sound = (F.size("embedding") > 0) & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(sound & F.exists(value, lambda x: x != 0), F.lit(False)))
-    sizes = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("embedding") == (sizes["n"] if sizes else 0))
+    usable = F.col("vec_id").isNotNull() & F.coalesce(sound & F.exists(value, lambda x: x != 0), F.lit(False))
     value = F.transform("embedding", lambda x: x + F.lit(0.0).cast("float"))  # -0.0 becomes 0.0, so equal vectors fold
-    named = stored(usable.select("vec_id", value.alias("embedding")), "vectors")
-    folded = named.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    named = stored(vectors.select("vec_id", F.when(usable, value).alias("embedding")), "vectors")
+    known = named.where(F.col("embedding").isNotNull())
+    folded = known.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
 
     sample = folded.select("embedding").orderBy(F.xxhash64("embedding")).limit(SAMPLE_ROWS).toArrow()["embedding"].combine_chunks()
-    share = leaf_rows / max(sizes["count"] if sizes else 1, 1)
+    share = leaf_rows / max(known.count(), 1)
     forest = spark.sparkContext.broadcast(Forest(unit_rows(sample), trees, share, spill) if len(sample) else None)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<bigint>")
     def leaves_of(embedding: pa.Array) -> pa.Array:
-        return pa.array(forest.value.leaves(unit_rows(embedding)) if len(embedding) else [], pa.list_(pa.int32()))
-
-    placed = stored(folded.withColumn("leaves", leaves_of("embedding")), "vector-leaves")
+        """Leaves by number, with the vector's length on top, so that only equally long vectors meet."""
+        sizes = embedding.value_lengths().to_numpy()
+        found: list[list[int]] = [[] for _ in sizes]
+        for size in np.unique(sizes).tolist():
+            at = np.flatnonzero(sizes == size)
+            for i, leaves in zip(at.tolist(), forest.value.leaves(unit_rows(embedding.take(pa.array(at))))):
+                found[i] = [(size << 32) + leaf for leaf in leaves]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    placed = folded.withColumn("leaves", leaves_of("embedding")).withColumn("node", F.monotonically_increasing_id())
+    placed = stored(placed, "vector-leaves")  # from here on the nodes' numbers are fixed
     found = stored(
         meet_in_groups(
-            placed.withColumn("leaf", F.explode("leaves")), "leaf", "vec_id", lambda t: compare_leaf(t, least_cosine),
-            "vec_id bigint, links bigint, low bigint", most_rows=8_000,
+            placed.select("node", "copies", "embedding", "leaves", F.explode("leaves").alias("leaf")), "leaf", "node",
+            lambda t: compare_leaf(t, least_cosine), "node bigint, links bigint, low bigint", most_rows=8_000,
         ),
         "vector-links",
     )
-    components = connected_components(found.select("vec_id", "low"))
-    counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    answer = placed.select("vec_id", "copies", "embedding").join(counts, "vec_id", "left").join(
-        components.withColumnRenamed("node", "vec_id"), "vec_id", "left"
-    ).select(
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    members = connected_components(found.select("node", "low")).join(placed.select("node", "vec_id"), "node")
+    lowest = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    components = members.join(lowest, "component").select("node", "component_id")
+    answer = placed.join(counts, "node", "left").join(components, "node", "left").select(
         "embedding",
+        (F.col("copies") > MANY_COPIES).alias("common"),
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-    )
-    answer = named.join(answer, "embedding").select("vec_id", "n_links", "component_id")
-    alone = F.coalesce("component_id", "vec_id")
-    return vectors.select("vec_id").join(answer, "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        alone.alias("component_id"),
-        F.coalesce(F.col("vec_id") == alone, F.lit(False)).alias("kept"),
+        F.coalesce("component_id", "vec_id").alias("component_id"),
     )
+    answer = stored(answer, "vector-groups")
+    # At most one row for every MANY_COPIES vectors.
+    common = F.broadcast(answer.where("common"))
+    result = known.join(common, "embedding").union(
+        known.join(common, "embedding", "left_anti").join(answer.where("not common"), "embedding").select("embedding", "vec_id", "common", "n_links", "component_id")
+    ).select("vec_id", "n_links", "component_id")
+    alone = named.where(F.col("embedding").isNull()).select("vec_id", F.lit(0).cast("bigint"), "vec_id")
+    return result.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
