@@ -27,15 +27,15 @@ def keep_sound_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once if its row is repeated.
+    """Keep the document with the smallest id of each near-duplicate group, once if its text is repeated under that id.
 
-    Documents without an id cannot be told apart, so they stay and push no other document out.
+    Where one id stands on different texts, all of these stay if one does. Documents without an id cannot be told apart,
+    so they stay and push no other document out.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     kept = near_duplicates(named, shingle=4, most_bits=4).where("doc_id = component_id").select("doc_id")
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(
-        docs.where(F.col("doc_id").isNull())
-    )
+    left = named.join(kept, "doc_id", "left_semi").withColumn("_text_hash", F.sha2("text", 256))
+    return left.dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +52,13 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document (little-endian unsigned 32-bit), their number and the text they decode to."""
-    coded = docs.select("doc_id", "lang", "source", bpe_encoded(F.col("text")).alias("coded"))
-    return coded.select("doc_id", "lang", "source", "coded.*")
+    """Token ids of every document (little-endian unsigned 32-bit), their number and the text they decode to.
+
+    They stand in place of the text, behind the other columns; a column that already has such a name is replaced.
+    """
+    coded = docs.withColumn("text", bpe_encoded(F.col("text")))
+    new = coded.select("text.*").columns
+    return coded.select(*[c for c in docs.columns if c.lower() not in {"text", *new}], "text.*")
 
 
 STAGES = [
