@@ -56,6 +56,25 @@ def test_series_forecast_together_equal_each_one_alone():
         assert abs(back(window[-1]) - got) < 1e-4
 
 
+def test_a_recursive_forecast_reads_every_day_once(monkeypatch):
+    steps, step = [], lstm._step
+    monkeypatch.setattr(lstm, "_step", lambda *args: steps.append(1) or step(*args))
+    params = {k: v[None].astype(np.float32) for k, v in lstm.init_params().items()}
+    (found,) = lstm.forecast_series(params, [np.sin(np.arange(100.0))], [260], "recursive")
+    assert len(found) == 260 and len(steps) < lstm.LOOKBACK + 260
+
+
+def test_batches_of_other_sizes_do_not_disturb_each_other():
+    rng = np.random.default_rng(2)
+    params = lstm.init_params(2, 4, seed=3)
+    batches = [(rng.normal(size=(n, 6, 2)), rng.normal(size=n)) for n in (5, 3, 5)]
+    first = [lstm.loss_and_grads(params, *batch) for batch in batches]
+    for (loss, grads), batch in reversed(list(zip(first, batches))):
+        again = lstm.loss_and_grads(params, *batch)
+        assert again[0] == loss and all((again[1][k] == grads[k]).all() for k in grads)
+        assert abs(loss - np.mean((lstm.predict(params, batch[0]) - batch[1]) ** 2)) < 1e-12
+
+
 def test_next_year_forecasts_repeat_from_the_stored_models(spark, sf0001, tmp_path):
     first = M.forecast_next_year(spark, sf0001, str(tmp_path)).toPandas().sort_values(["ticker", "step"], ignore_index=True)
     assert (first.groupby("ticker").step.max() == 260).all() and len(first) == 260 * first.ticker.nunique()
