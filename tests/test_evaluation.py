@@ -1,6 +1,7 @@
 """Forecast evaluation and the price-unit study on small made-up series."""
 
 import datetime as dt
+import time
 
 import numpy as np
 import pytest
@@ -30,6 +31,14 @@ def test_difference_statistic_equals_numpy(spark):
     assert row["statistic"] == pytest.approx(d.mean() / np.sqrt(v / n))
 
 
+def test_difference_statistic_takes_linear_time(spark):
+    actual = (100 + np.random.default_rng(4).standard_normal(8000).cumsum()).tolist()
+    table = pairs(spark, {"ARIMA": [x + i % 3 for i, x in enumerate(actual)]}, actual, 100.0).localCheckpoint()
+    start = time.monotonic()
+    (row,) = evaluation.difference_tests(table).collect()
+    assert row["n"] == 8000 and time.monotonic() - start < 20
+
+
 def test_trading_returns_by_hand(spark):
     row = evaluation.trading_returns(pairs(spark, {"ARIMA": [1.0, 2.0, 1.0, 1.0]}, [10.0, 11.0, 22.0, 22.0], None)).first()
     assert (row["n"], row["n_moves"], row["hit_rate"]) == (3, 2, 0.5)

@@ -18,10 +18,12 @@ LAST_KNOWN_DAY = dt.date(2018, 12, 31)
 CRITICAL_VALUE = 1.96  # two-sided, 5 percent
 
 
-def long_run_variance(values: Column, n: Column) -> Column:
-    """Variance of a series' mean times ``n``, with autocovariances up to the cube root of ``n``, linearly weighted."""
-    mean = F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / n
-    off = F.transform(values, lambda x: x - mean)
+def long_run_variance(off: Column, n: Column) -> Column:
+    """Variance of a series' mean times ``n``, with autocovariances up to the cube root of ``n``, linearly weighted.
+
+    ``off`` holds the series' deviations from its mean. It should be a column of its own, not an expression, which would
+    be worked out again for every lag.
+    """
     lags = F.floor(F.cbrt(n) + 1e-9).cast("int")
 
     def weighted(k: Column) -> Column:
@@ -49,7 +51,9 @@ def difference_tests(pairs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.avg("d").alias("mean_d"), F.array_sort(F.collect_list(F.struct("target_date", "d")))["d"].alias("d"))
         .where("n >= 2")
     )
-    error = F.sqrt(long_run_variance(F.col("d"), F.col("n").cast("int")) / F.col("n"))
+    series = series.withColumn("mean", F.aggregate("d", F.lit(0.0), lambda total, x: total + x) / F.col("n"))
+    series = series.withColumn("off", F.transform("d", lambda x: x - F.col("mean")))
+    error = F.sqrt(long_run_variance(F.col("off"), F.col("n").cast("int")) / F.col("n"))
     statistic = F.when(F.array_min("d") < F.array_max("d"), F.try_divide("mean_d", error))
     better = F.when(F.col("statistic") > CRITICAL_VALUE, F.col("b")).when(F.col("statistic") < -CRITICAL_VALUE, F.col("a"))
     return series.withColumn("statistic", statistic).select("run_label", "ticker", "a", "b", "n", "mean_d", "statistic", better.alias("better"))
