@@ -70,3 +70,14 @@ def test_clean_bars_hold_one_winner_per_bar(spark):
         ("BBB", "2019-01-08", 6.0, True),
     ]
     assert len(bars) == 3
+
+
+def test_daily_counts_keep_one_sketch_a_day(spark):
+    df = spark.createDataFrame(
+        _feed(), "quote_id long, ticker string, trade_date date, close double, revision int, published_at timestamp"
+    )
+    counts = q.daily_ticker_counts(df)
+    assert {tuple(r) for r in counts.collect()} == {(dt.date(2019, 1, 7), 1, 3), (dt.date(2019, 1, 8), 2, 3)}
+    plan = counts._jdf.queryExecution().sparkPlan().toString()
+    sketches = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketches and not any("quote_id" in line for line in sketches)
