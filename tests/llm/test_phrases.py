@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from tickcast.llm import phrases
 from tickcast.llm.phrases import collocations, frequent_phrases
+from tickcast.llm.text_bytes import slices
 
 SCHEMA = "text string, lang string, n long, phrase string, words int"
 ODD = [None, "", " \t ", "...", "a", "a,b", "New York! new\tYORK  new york", "É é 漢字 漢字 漢字", "x" * 5000, "so so so so so so", "a\x00b \x85 c"]
@@ -67,3 +71,15 @@ def test_no_texts_have_no_phrases(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert collocations(empty).count() == 0
     assert frequent_phrases(spark.createDataFrame([(None, None, 1, "", 1)] * 20, SCHEMA), 3, 10).count() == 0
+
+
+def test_a_task_needs_little_memory_however_many_texts_it_gets():
+    rng = random.Random(3)
+    texts = pa.array([" ".join(f"w{rng.randrange(5000)}" for _ in range(500)) for _ in range(1200)])
+    tracemalloc.start()
+    for data, _ in slices(texts, slice_bytes=phrases.SLICE_BYTES):
+        for _ in phrases._slice_phrases(data, 3, [None] * 3, None):
+            pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
