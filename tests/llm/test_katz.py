@@ -37,7 +37,6 @@ class PlainModel:
             found = tokens(text)
             self.words.update(found)
             self.pairs.update(zip([END] + found, found))
-        self.pairs = {p: n for p, n in self.pairs.items() if n >= 2}
         self.n = sum(self.words.values())
         keep = shares(self.words.values())
         kept = {w: n * keep.get(n, 1) for w, n in self.words.items()}
@@ -105,6 +104,13 @@ def test_probabilities_behind_every_word_add_up_to_one(texts):
         assert sum(plain.probability(v, w) for w in plain.words) + plain.probability(v, "unheard of") == pytest.approx(1)
 
 
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    docs = spark.createDataFrame([(1, "red fox blue owl", "", 1, 0.5), (2, "blue owl", "", 1, 0.5), (3, "fox owl", "", 1, 0.5)], SCHEMA)
+    model = fit_katz(docs.where("doc_id = 1").select("text"))
+    scores = {r["doc_id"]: r["lm"]["score"] for r in with_log_probabilities(docs, model).collect()}
+    assert scores[2] > scores[3] + 0.5
+
+
 def test_without_training_every_text_is_certain(spark):
     docs = spark.createDataFrame([(1, "a b", "", 1, 0.5)], SCHEMA)
     (row,) = with_log_probabilities(docs, fit_katz(docs.where("false").select("text"))).collect()
