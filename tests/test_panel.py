@@ -13,3 +13,15 @@ def test_more_tickers_take_more_tasks(spark, monkeypatch):
     prepared = panel.prepare_panel(quotes)
     assert prepared.count() == 120
     assert prepared.rdd.getNumPartitions() == 30
+
+
+def test_more_messages_take_more_tasks_in_every_step(spark, monkeypatch):
+    monkeypatch.setattr(panel, "MESSAGES_A_TASK", 10)
+    published = dt.datetime(2019, 1, 1)
+    rows = [(i, (" abc", "ABC", "xyz")[i % 3], dt.date(2018, 12, 3 + i % 2), 1.0 + i, 0, published) for i in range(300)]
+    quotes = spark.createDataFrame(rows, "quote_id long, ticker string, trade_date date, adj_close double, revision int, published_at timestamp")
+    aligned = panel.aligned_panel(quotes)
+    plan = aligned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count(", 30), REPARTITION_BY_NUM") == 2
+    found = {(r["ticker"], r["ds"].day): r["value"] for r in aligned.collect()}
+    assert found == {("ABC", 3): 299.0, ("ABC", 4): 298.0, ("XYZ", 3): 297.0, ("XYZ", 4): 300.0}
