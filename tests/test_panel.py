@@ -3,6 +3,8 @@
 import datetime as dt
 
 from tickcast.operators import panel
+from tickcast.plans.panel import write_prepared_splits
+from tickcast.sources import read_quotes
 
 
 def test_more_tickers_take_more_tasks(spark, monkeypatch):
@@ -25,3 +27,9 @@ def test_more_messages_take_more_tasks_in_every_step(spark, monkeypatch):
     assert plan.count("Exchange hashpartitioning") == plan.count(", 30), REPARTITION_BY_NUM") == 2
     found = {(r["ticker"], r["ds"].day): r["value"] for r in aligned.collect()}
     assert found == {("ABC", 3): 299.0, ("ABC", 4): 298.0, ("XYZ", 3): 297.0, ("XYZ", 4): 300.0}
+
+
+def test_written_splits_are_read_from_their_files_alone(spark, sf0001, tmp_path):
+    back = write_prepared_splits(spark, sf0001, str(tmp_path))
+    assert back.inputFiles() and all(str(tmp_path) in name for name in back.inputFiles())
+    assert back.count() == 2 * panel.prepare_panel(read_quotes(spark, sf0001)).count()
