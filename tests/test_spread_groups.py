@@ -1,7 +1,10 @@
 """Work on whole groups is spread over tasks by the number of groups."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from tickcast.plans import autoregressive
 from tickcast.session import spread_groups
 
 
@@ -10,3 +13,12 @@ def test_more_groups_take_more_tasks(spark):
     few = spread_groups(rows.where("series < 20"), "series", 10).rdd.getNumPartitions()
     assert spread_groups(rows, "series", 10).rdd.getNumPartitions() == 300 > few
     assert spread_groups(rows, "series", 10, keys_of=rows.where("series < 1000")).rdd.getNumPartitions() == 100
+
+
+def test_arima_steps_take_more_tasks_with_more_series(spark):
+    days = F.explode(F.sequence(F.lit(0), F.lit(9))).alias("t")
+    panel = spark.range(5000).select(F.col("id").cast("string").alias("ticker"), days)
+    panel = panel.select("ticker", "t", F.date_add(F.lit("2019-01-01").cast("date"), F.col("t")).alias("ds"), F.sin(F.col("t") * F.col("t")).alias("z"))
+    prepared = panel.withColumn("split", F.when(F.col("t") < 8, "train").otherwise("test"))
+    plan = autoregressive.holdout_forecast(prepared, 1)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan)) == {"100"}
