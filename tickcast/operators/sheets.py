@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.session import cut_lineage
+from tickcast.session import cut_lineage, group_tasks
 
 DATE_FORMAT = "d.MM.yyyy"
 
@@ -93,9 +93,13 @@ def ticker_blocks(panel: DataFrame, max_tickers: int) -> DataFrame:
 
 
 def wide_blocks(panel: DataFrame, column: str, max_tickers: int) -> DataFrame:
-    """Rows ``(block, ds, split, tickers, prices)`` of a long panel: ``column`` of up to ``max_tickers`` tickers a day."""
+    """Rows ``(block, ds, split, tickers, prices)`` of a long panel: ``column`` of up to ``max_tickers`` tickers a day.
+
+    The more tickers, the more tasks gather the cells. ``panel`` should be stored, since it is read more than once.
+    """
     cells = F.sort_array(F.collect_list(F.struct("_rank", "ticker", F.col(column).alias("price"))))
-    rows = panel.join(ticker_blocks(panel, max_tickers), "ticker").groupBy("block", "ds", "split").agg(cells.alias("cells"))
+    dealt = panel.join(ticker_blocks(panel, max_tickers), "ticker").repartition(group_tasks(panel, "ticker"), "block", "ds")
+    rows = dealt.groupBy("block", "ds", "split").agg(cells.alias("cells"))
     return rows.select("block", "ds", "split", F.col("cells.ticker").alias("tickers"), F.col("cells.price").alias("prices"))
 
 
@@ -105,9 +109,11 @@ def panel_sheet_lines(prepared: DataFrame, prefix: str = "panel", max_tickers: i
     Tickers are split into blocks of at most ``max_tickers`` columns, in ticker
     order, and each block gives a raw sheet (``value``) and a scaled sheet
     (``z``) named ``<prefix>_<block>_<raw|scaled>.csv``. Every line of one sheet
-    is built inside one group of at most ``max_tickers`` cells.
+    is built inside one group of at most ``max_tickers`` cells, and all lines of
+    a sheet come in one partition.
     """
-    df = prepared.join(ticker_blocks(prepared, max_tickers), "ticker")
+    tasks = group_tasks(prepared, "ticker")  # the more tickers, the more tasks
+    df = prepared.join(ticker_blocks(prepared, max_tickers), "ticker").repartition(tasks, "block", "ds")
     cells = df.select(
         "block",
         "ds",
@@ -135,6 +141,6 @@ def panel_sheet_lines(prepared: DataFrame, prefix: str = "panel", max_tickers: i
         .select(sheet.alias("sheet"), F.lit(None).cast("date").alias("ds"), F.concat_ws(";", F.lit("Date"), F.col("ts.ticker")).alias("body"))
     )
     w = Window.partitionBy("sheet").orderBy(F.col("ds").asc_nulls_first())
-    return data.unionByName(heads).select(
+    return data.unionByName(heads).repartition(tasks, "sheet").select(
         "sheet", F.row_number().over(w).cast("int").alias("line_no"), F.concat(F.col("body"), F.lit("\r")).alias("line")
     )
